@@ -149,7 +149,8 @@ def department_mean_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_median_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.yearly_median_report(spark, table_path(tables, "accel_lines"),
-                                        fresh_path(spark, "median_report"), dept=MEDIAN_DEPARTMENT, fmt="table")
+                                        fresh_path(spark, "median_report"), dept=MEDIAN_DEPARTMENT,
+                                        strict=False, fmt="table")
 
 
 def department_stddev_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlab.session import checkpoint_root
+
 # Largest side table (in rows) that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -26,4 +28,5 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for small per-group state tables in iterative operators, so that each
     round reads the saved state instead of recomputing every earlier round.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -72,9 +72,9 @@ def hazard_model_resume(spark: SparkSession, records: DataFrame, coefs: DataFram
     rate = last["learning_rate"]
     new = descent(spark, compact_rows(records, threshold), iterations, rate,
                   (last["beta0"], last["beta1"], last["beta2"]), first_iteration=last["iteration"] + 1)
-    fields = [f.name for f in coefs.schema.fields if f.name not in ("model_id", "iteration")]
+    fields = [f.name for f in coefs.schema.fields if f.name not in ("model_id", "iteration", "saved_at")]
     kept = run.groupBy("model_id", "iteration").agg(F.max(F.struct("saved_at", *fields)).alias("_s"))
-    old = kept.select("model_id", "iteration", *[F.col(f"_s.{c}").alias(c) for c in fields])
+    old = kept.select("model_id", "iteration", *[F.col(f"_s.{c}").alias(c) for c in ("saved_at", *fields)])
     following = Window.orderBy("iteration")
     extension = new.select(
         F.lit(model_id).alias("model_id"),

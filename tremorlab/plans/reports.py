@@ -21,6 +21,7 @@ from tremorlab.operators.logistic import compact_training_set, descent
 from tremorlab.operators.moments import exceedance_counts, grouped_mean, grouped_stddev
 from tremorlab.operators.order_stats import grouped_upper_median
 from tremorlab.operators.periods import grouped_rounded_mean
+from tremorlab.operators.sizing import materialize
 from tremorlab.plans.descriptive import MEAN_NAMES, MEDIAN_NAMES, STDDEV_NAMES
 from tremorlab.plans.exceedance import (
     YEAR_STAGE_SCHEMA,
@@ -128,7 +129,7 @@ def yearly_median_report(spark: SparkSession, input_path: str, output_path: str,
     rows = typed_fields(split.where(belongs & valid)).withColumn("year", year_of("event_date"))
     med = grouped_upper_median(rows, ["year"], ["acc_vertical", "acc_ns", "acc_ew"], MEDIAN_NAMES)
     # Saved before anything is written, so a strict failure leaves no output.
-    result = med.select("year", *MEDIAN_NAMES).checkpoint(eager=True)
+    result = materialize(med.select("year", *MEDIAN_NAMES))
     head = dept.strip("".join(chr(c) for c in range(0x21))).upper()
     write_lines(report_lines(spark, result, (head, *MEDIAN_VALUE_HEADER),
                              [F.col("year").cast("string"), *map(_six, MEDIAN_NAMES)], [F.col("year")]), output_path)
@@ -199,7 +200,7 @@ def trend_ranking_report(spark: SparkSession, input_path: str, output_path: str,
     six = [F.format_string("%.6f", F.col(c)) for c in ("annual_slope", "intercept", "r2")]
     write_stage(fit, f"{output_path}/fits", fmt="text", key="department",
                 values=[*six, F.col("n_months"), F.format_string("%.6f", F.col("mean_monthly"))])
-    result = order_by_slope(fit.checkpoint(eager=True))
+    result = order_by_slope(materialize(fit))
     cells = [F.col("department"), _six("annual_slope"), _six("r2"), integer_text("n_months"), _six("mean_monthly")]
     order = [F.round("annual_slope", 6).desc(), F.asc("department")]
     write_lines(report_lines(spark, result, TREND_HEADER, cells, order), f"{output_path}/report")
@@ -221,7 +222,7 @@ def ols_report(spark: SparkSession, input_path: str, output_path: str, mode: str
     """Least squares of field 10 on fields 11 and 12; per department when ``mode`` is DEPT (any case)."""
     analysis = "ols_department" if mode.upper() == "DEPT" else "ols_global"
     rows = valid_lines(read_delivered(spark, input_path, fmt), analysis, (VERTICAL_HEADER, CUTOFF_HEADER))
-    result = ols_fit(rows, mode).checkpoint(eager=True)
+    result = materialize(ols_fit(rows, mode))
     write_lines(report_lines(spark, result, OLS_HEADER, ols_cells(), [F.col("group_key")]), output_path)
     return result.orderBy("group_key")
 
