@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlab.plans import descriptive, exceedance, hazard, least_squares, profiles, quality, reports, trend
+from tremorlab.plans import (
+    classifier,
+    descriptive,
+    exceedance,
+    hazard,
+    least_squares,
+    profiles,
+    quality,
+    reports,
+    trend,
+)
 from tremorlab.session import fresh_path
 from tremorlab.sources.tables import (
     read_line_table,
@@ -276,3 +286,7 @@ def hazard_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def horizontal_peaks(spark: SparkSession, tables: str) -> DataFrame:
     return exceedance.horizontal_peaks(read_records(spark, tables))
+
+
+def hazard_location_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    return classifier.hazard_location_classifier(spark, read_records(spark, tables))
