@@ -189,3 +189,127 @@ def station_summary(records: DataFrame, stations: DataFrame, threshold: float =
         "exceedances",
         "max_abs_peak",
     ).orderBy("station_code")
+
+
+# Reference SQL (DuckDB, over views named accel_records and stations) for the analyses above.
+
+EXCEEDANCE_ROWS_SQL = r"""
+SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+       substr(event_date, 1, 4) AS year, greatest(acc_ns, acc_ew) AS h
+FROM accel_records
+WHERE length(event_date) >= 8 AND isfinite(acc_ns) AND isfinite(acc_ew)
+"""
+
+DEPARTMENT_YEAR_EXCEEDANCES_SQL = r"""
+SELECT department, year, CAST(sum(CASE WHEN h >= 0.2 THEN 1 ELSE 0 END) AS BIGINT) AS exceedances,
+       count(*) AS n_readings
+FROM (""" + EXCEEDANCE_ROWS_SQL + r""")
+WHERE department <> ''
+GROUP BY department, year
+ORDER BY department, year
+"""
+
+DEPARTMENT_RATE_SUMMARY_SQL = r"""
+SELECT department, avg(CAST(exceedances AS DOUBLE) / n_readings) AS annual_rate, count(*) AS n_years,
+       CAST(sum(exceedances) AS BIGINT) AS exceedances, CAST(sum(n_readings) AS BIGINT) AS n_readings
+FROM (""" + DEPARTMENT_YEAR_EXCEEDANCES_SQL + r""")
+GROUP BY department
+ORDER BY department
+"""
+
+EXCEEDANCE_RANKING_SQL = r"""
+SELECT department, exceedances, n_years, n_readings, annual_rate,
+       CASE WHEN annual_rate <> 0 THEN 1.0 / annual_rate END AS return_period
+FROM (""" + DEPARTMENT_RATE_SUMMARY_SQL + r""")
+ORDER BY exceedances DESC, n_readings DESC, department
+"""
+
+EXCEEDANCE_THRESHOLD_SWEEP_SQL = r"""
+WITH rows AS (""" + EXCEEDANCE_ROWS_SQL + r"""),
+thresholds(threshold) AS (VALUES (0.05), (0.1), (0.2), (0.5), (1.0), (2.0)),
+yearly AS (
+  SELECT department, year, CAST(threshold AS DOUBLE) AS threshold,
+         sum(CASE WHEN h >= threshold THEN 1 ELSE 0 END) AS e, count(*) AS n
+  FROM rows CROSS JOIN thresholds
+  WHERE department <> ''
+  GROUP BY department, year, threshold)
+SELECT department, threshold, CAST(sum(e) AS BIGINT) AS exceedances, CAST(sum(n) AS BIGINT) AS n_readings,
+       avg(CAST(e AS DOUBLE) / n) AS annual_rate,
+       CASE WHEN avg(CAST(e AS DOUBLE) / n) <> 0 THEN 1.0 / avg(CAST(e AS DOUBLE) / n) END AS return_period
+FROM yearly
+GROUP BY department, threshold
+ORDER BY department, threshold
+"""
+
+LABEL_RULE_COMPARISON_SQL = r"""
+WITH rows AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+         CASE WHEN greatest(acc_ns, acc_ew) >= 0.2 THEN 1 ELSE 0 END AS e,
+         CASE WHEN greatest(abs(acc_ns), abs(acc_ew)) > 0.2 THEN 1 ELSE 0 END AS z
+  FROM accel_records
+  WHERE isfinite(acc_ns) AND isfinite(acc_ew))
+SELECT department, count(*) AS n, CAST(sum(e) AS BIGINT) AS exceedances, CAST(sum(z) AS BIGINT) AS hazard_labels,
+       CAST(sum(e * z) AS BIGINT) AS both, CAST(sum(e * (1 - z)) AS BIGINT) AS only_exceeds,
+       CAST(sum((1 - e) * z) AS BIGINT) AS only_hazard
+FROM rows
+WHERE department <> ''
+GROUP BY department
+ORDER BY department
+"""
+
+HORIZONTAL_PEAKS_SQL = r"""
+SELECT record_id, greatest(acc_ns, acc_ew) AS signed_peak, greatest(abs(acc_ns), abs(acc_ew)) AS abs_peak,
+       CAST(greatest(acc_ns, acc_ew) >= 0.2 AS INTEGER) AS exceeds,
+       CAST(greatest(abs(acc_ns), abs(acc_ew)) > 0.2 AS INTEGER) AS hazard,
+       CASE WHEN length(event_date) >= 4 THEN substr(event_date, 1, 4) END AS year,
+       CASE WHEN length(event_date) >= 6 THEN substr(event_date, 1, 6) END AS year_month
+FROM accel_records
+WHERE isfinite(acc_ns) AND isfinite(acc_ew)
+"""
+
+TOP_STATIONS_BY_EXCEEDANCES_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY exceedances DESC, station_code) AS INTEGER) AS rank,
+       station_code, exceedances, n_readings
+FROM (SELECT station_code, CAST(sum(CASE WHEN greatest(acc_ns, acc_ew) >= 0.2 THEN 1 ELSE 0 END) AS BIGINT)
+             AS exceedances, count(*) AS n_readings
+      FROM accel_records
+      WHERE isfinite(acc_ns) AND isfinite(acc_ew)
+      GROUP BY station_code)
+ORDER BY rank
+LIMIT 10
+"""
+
+STRONGEST_READINGS_BY_DEPARTMENT_SQL = r"""
+WITH distinct_rows AS (SELECT DISTINCT * FROM accel_records),
+rows AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS dept, *,
+         greatest(abs(acc_ns), abs(acc_ew)) AS abs_peak
+  FROM distinct_rows
+  WHERE isfinite(acc_ns) AND isfinite(acc_ew)),
+ranked AS (
+  SELECT dept, record_id, event_date, station_code, abs_peak,
+         row_number() OVER (PARTITION BY dept ORDER BY abs_peak DESC, record_id, ingest_ts) AS r
+  FROM rows
+  WHERE dept <> '')
+SELECT dept AS department, CAST(r AS INTEGER) AS rank, record_id, event_date, station_code, abs_peak
+FROM ranked
+WHERE r <= 5
+ORDER BY department, rank
+"""
+
+STATION_SUMMARY_SQL = r"""
+WITH per_code AS (
+  SELECT station_code,
+         count(CASE WHEN isfinite(acc_ns) AND isfinite(acc_ew) THEN 1 END) AS n_readings,
+         CAST(coalesce(sum(CASE WHEN isfinite(acc_ns) AND isfinite(acc_ew)
+                                THEN CAST(greatest(acc_ns, acc_ew) >= 0.2 AS INTEGER) END), 0) AS BIGINT)
+           AS exceedances,
+         max(CASE WHEN isfinite(acc_ns) AND isfinite(acc_ew) THEN greatest(abs(acc_ns), abs(acc_ew)) END)
+           AS max_abs_peak
+  FROM accel_records
+  GROUP BY station_code)
+SELECT p.station_code, s.station_code IS NOT NULL AS known, s.network, s.department AS station_department,
+       p.n_readings, p.exceedances, p.max_abs_peak
+FROM per_code p LEFT JOIN stations s ON p.station_code = s.station_code
+ORDER BY p.station_code
+"""

@@ -67,3 +67,73 @@ def ols_residuals(records: DataFrame) -> DataFrame:
         predicted.alias("predicted"),
         (F.col("acc_vertical") - predicted).alias("residual"),
     )
+
+
+# Reference SQL (DuckDB, over a view named accel_records): the centred least-squares formulas
+# with D = v1*v2 - c12^2; a group is unsolvable when n < 3, n^3*D < 1e-12 or D <= 1e-12*v1*v2.
+
+def _fit_sql(keys: str, source: str, order: str) -> str:
+    return r"""
+WITH m AS (
+  SELECT """ + keys + r""", count(*) AS n, avg(acc_ns) AS m1, avg(acc_ew) AS m2, avg(acc_vertical) AS my,
+         var_pop(acc_ns) AS v1, var_pop(acc_ew) AS v2, var_pop(acc_vertical) AS vy,
+         covar_pop(acc_ns, acc_ew) AS c12, covar_pop(acc_ns, acc_vertical) AS c1y,
+         covar_pop(acc_ew, acc_vertical) AS c2y
+  FROM (""" + source + r""")
+  GROUP BY """ + keys + r"""),
+f AS (
+  SELECT *, v1 * v2 - c12 * c12 AS d,
+         n >= 3 AND n * n * n * (v1 * v2 - c12 * c12) >= 1e-12
+           AND (v1 * v2 - c12 * c12) > 1e-12 * v1 * v2 AS ok
+  FROM m),
+b AS (
+  SELECT *, CASE WHEN ok THEN (c1y * v2 - c2y * c12) / d END AS b1,
+            CASE WHEN ok THEN (c2y * v1 - c1y * c12) / d END AS b2
+  FROM f)
+SELECT """ + keys + r""", my - b1 * m1 - b2 * m2 AS beta0, b1 AS beta1, b2 AS beta2,
+       CASE WHEN NOT ok THEN NULL WHEN n * vy <= 1e-12 THEN 1.0
+            ELSE least(1.0, greatest(0.0, (b1 * c1y + b2 * c2y) / vy)) END AS r2,
+       n
+FROM b
+ORDER BY """ + order
+
+
+VALID_ROWS_SQL = r"""
+SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+       event_date, record_id, acc_vertical, acc_ns, acc_ew
+FROM accel_records
+WHERE isfinite(acc_vertical) AND isfinite(acc_ns) AND isfinite(acc_ew)
+"""
+
+OLS_GLOBAL_SQL = _fit_sql("group_key", "SELECT 'ALL' AS group_key, * FROM (" + VALID_ROWS_SQL + ")", "group_key")
+
+OLS_BY_DEPARTMENT_SQL = _fit_sql(
+    "group_key", "SELECT department AS group_key, * FROM (" + VALID_ROWS_SQL + ") WHERE department <> ''",
+    "group_key")
+
+OLS_BY_DEPARTMENT_YEAR_SQL = r"""
+SELECT department, year, beta0, beta1, beta2, r2, n FROM (""" + _fit_sql(
+    "department, year",
+    "SELECT *, CAST(substr(event_date, 1, 4) AS INTEGER) AS year FROM (" + VALID_ROWS_SQL
+    + ") WHERE department <> '' AND regexp_matches(event_date, '^[0-9]{4}')",
+    "department, year") + r""")
+ORDER BY department, year
+"""
+
+REGRESSION_MOMENTS_SQL = r"""
+SELECT department, count(*) AS n, sum(acc_ns) AS s_x1, sum(acc_ew) AS s_x2, sum(acc_vertical) AS s_y,
+       sum(acc_ns * acc_ns) AS s_x1x1, sum(acc_ew * acc_ew) AS s_x2x2, sum(acc_ns * acc_ew) AS s_x1x2,
+       sum(acc_ns * acc_vertical) AS s_x1y, sum(acc_ew * acc_vertical) AS s_x2y,
+       sum(acc_vertical * acc_vertical) AS s_yy
+FROM (""" + VALID_ROWS_SQL + r""")
+WHERE department <> ''
+GROUP BY department
+ORDER BY department
+"""
+
+OLS_RESIDUALS_SQL = r"""
+WITH fit AS (""" + OLS_GLOBAL_SQL + r""")
+SELECT r.record_id, fit.beta0 + fit.beta1 * r.acc_ns + fit.beta2 * r.acc_ew AS predicted,
+       r.acc_vertical - (fit.beta0 + fit.beta1 * r.acc_ns + fit.beta2 * r.acc_ew) AS residual
+FROM (""" + VALID_ROWS_SQL + r""") r CROSS JOIN fit
+"""
