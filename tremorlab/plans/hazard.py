@@ -255,3 +255,133 @@ def write_final_coefficients(history: DataFrame, path: str) -> None:
 
 
 EMPTY_HISTORY = T.StructType(HISTORY_SCHEMA.fields)
+
+
+# Reference SQL (DuckDB, over views named accel_records and model_coefs). The descent is a
+# recursive query whose step joins the training rows and sums the gradient at the step's coefficients.
+
+TRAINING_ROWS_SQL = r"""
+SELECT station_lat AS lat, station_lon AS lon,
+       CASE WHEN greatest(abs(acc_ns), abs(acc_ew)) > 0.2 THEN 1.0 ELSE 0.0 END AS y
+FROM accel_records
+WHERE isfinite(station_lat) AND isfinite(station_lon) AND isfinite(acc_ns) AND isfinite(acc_ew)
+"""
+
+HAZARD_MODEL_SQL = r"""
+WITH RECURSIVE rows AS (""" + TRAINING_ROWS_SQL + r"""),
+steps(iteration, grad0, grad1, grad2, beta0, beta1, beta2) AS (
+  SELECT 0, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE),
+         CAST(0 AS DOUBLE)
+  UNION ALL
+  SELECT s.iteration + 1, g.g0, g.g1, g.g2, s.beta0 - 0.05 * g.g0, s.beta1 - 0.05 * g.g1, s.beta2 - 0.05 * g.g2
+  FROM steps s,
+       LATERAL (SELECT coalesce(sum(e), 0) AS g0, coalesce(sum(e * lat), 0) AS g1, coalesce(sum(e * lon), 0) AS g2
+                FROM (SELECT 1 / (1 + exp(-(s.beta0 + s.beta1 * lat + s.beta2 * lon))) - y AS e, lat, lon
+                      FROM rows)) g
+  WHERE s.iteration < 20)
+SELECT CAST(iteration AS INTEGER) AS iteration, grad0, grad1, grad2, beta0, beta1, beta2
+FROM steps
+WHERE iteration >= 1
+ORDER BY iteration
+"""
+
+LATEST_MODEL_COEFS_SQL = r"""
+SELECT model_id, iteration, learning_rate, beta0, beta1, beta2
+FROM (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY iteration DESC, saved_at DESC) AS r
+      FROM model_coefs)
+WHERE r = 1
+ORDER BY model_id
+"""
+
+LOGISTIC_GRADIENT_AT_SQL = r"""
+WITH latest AS (""" + LATEST_MODEL_COEFS_SQL + r""")
+SELECT m.model_id, m.iteration,
+       coalesce(sum(1 / (1 + exp(-(m.beta0 + m.beta1 * r.lat + m.beta2 * r.lon))) - r.y), 0) AS grad0,
+       coalesce(sum((1 / (1 + exp(-(m.beta0 + m.beta1 * r.lat + m.beta2 * r.lon))) - r.y) * r.lat), 0) AS grad1,
+       coalesce(sum((1 / (1 + exp(-(m.beta0 + m.beta1 * r.lat + m.beta2 * r.lon))) - r.y) * r.lon), 0) AS grad2,
+       count(r.y) AS n
+FROM latest m LEFT JOIN (""" + TRAINING_ROWS_SQL + r""") r ON true
+GROUP BY m.model_id, m.iteration
+ORDER BY m.model_id
+"""
+
+HAZARD_SCORES_RUN_A_SQL = r"""
+WITH m AS (SELECT * FROM (""" + LATEST_MODEL_COEFS_SQL + r""") WHERE model_id = 'hz-run-a')
+SELECT r.record_id, 1 / (1 + exp(-(m.beta0 + m.beta1 * r.station_lat + m.beta2 * r.station_lon))) AS probability,
+       CASE WHEN isfinite(r.acc_ns) AND isfinite(r.acc_ew)
+            THEN CAST(greatest(abs(r.acc_ns), abs(r.acc_ew)) > 0.2 AS INTEGER) END AS label
+FROM accel_records r CROSS JOIN m
+WHERE isfinite(r.station_lat) AND isfinite(r.station_lon)
+"""
+
+HAZARD_MODEL_BY_DEPARTMENT_SQL = r"""
+WITH RECURSIVE rows AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+         station_lat AS lat, station_lon AS lon,
+         CASE WHEN greatest(abs(acc_ns), abs(acc_ew)) > 0.2 THEN 1.0 ELSE 0.0 END AS y
+  FROM accel_records
+  WHERE isfinite(station_lat) AND isfinite(station_lon) AND isfinite(acc_ns) AND isfinite(acc_ew)),
+valid AS (SELECT * FROM rows WHERE department <> ''),
+steps(department, iteration, grad0, grad1, grad2, beta0, beta1, beta2) AS (
+  SELECT DISTINCT department, 0, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE),
+         CAST(0 AS DOUBLE), CAST(0 AS DOUBLE)
+  FROM valid
+  UNION ALL
+  SELECT s.department, s.iteration + 1, g.g0, g.g1, g.g2,
+         s.beta0 - 0.05 * g.g0, s.beta1 - 0.05 * g.g1, s.beta2 - 0.05 * g.g2
+  FROM steps s,
+       LATERAL (SELECT sum(e) AS g0, sum(e * lat) AS g1, sum(e * lon) AS g2
+                FROM (SELECT 1 / (1 + exp(-(s.beta0 + s.beta1 * lat + s.beta2 * lon))) - y AS e, lat, lon
+                      FROM valid WHERE valid.department = s.department)) g
+  WHERE s.iteration < 20)
+SELECT department, CAST(iteration AS INTEGER) AS iteration, grad0, grad1, grad2, beta0, beta1, beta2
+FROM steps
+WHERE iteration >= 1
+ORDER BY department, iteration
+"""
+
+HAZARD_MODEL_RESUME_RUN_B_SQL = r"""
+WITH RECURSIVE rows AS (""" + TRAINING_ROWS_SQL + r"""),
+latest AS (SELECT * FROM (""" + LATEST_MODEL_COEFS_SQL + r""") WHERE model_id = 'hz-run-b'),
+steps(iteration, rate, grad0, grad1, grad2, beta0, beta1, beta2) AS (
+  SELECT iteration, learning_rate, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+         beta0, beta1, beta2
+  FROM latest
+  UNION ALL
+  SELECT s.iteration + 1, s.rate, g.g0, g.g1, g.g2,
+         s.beta0 - s.rate * g.g0, s.beta1 - s.rate * g.g1, s.beta2 - s.rate * g.g2
+  FROM steps s,
+       LATERAL (SELECT coalesce(sum(e), 0) AS g0, coalesce(sum(e * lat), 0) AS g1, coalesce(sum(e * lon), 0) AS g2
+                FROM (SELECT 1 / (1 + exp(-(s.beta0 + s.beta1 * lat + s.beta2 * lon))) - y AS e, lat, lon
+                      FROM rows)) g
+  WHERE s.iteration < 20)
+SELECT CAST(iteration AS INTEGER) AS iteration, grad0, grad1, grad2, beta0, beta1, beta2
+FROM steps
+WHERE iteration > (SELECT iteration FROM latest)
+ORDER BY iteration
+"""
+
+# AUC by the rank-sum formula: positives' mean rank (ties averaged) against the negatives.
+HAZARD_MODEL_EVALUATION_SQL = r"""
+WITH latest AS (""" + LATEST_MODEL_COEFS_SQL + r"""),
+scored AS (
+  SELECT m.model_id, r.y, 1 / (1 + exp(-(m.beta0 + m.beta1 * r.lat + m.beta2 * r.lon))) AS p
+  FROM latest m CROSS JOIN (""" + TRAINING_ROWS_SQL + r""") r),
+per_p AS (SELECT model_id, p, sum(y) AS pos, count(*) AS k FROM scored GROUP BY model_id, p),
+ranked AS (
+  SELECT *, sum(k) OVER (PARTITION BY model_id ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            - k + (k + 1) / 2.0 AS mean_rank
+  FROM per_p),
+auc AS (SELECT model_id, sum(pos * mean_rank) AS rank_sum FROM ranked GROUP BY model_id),
+summary AS (
+  SELECT model_id, count(*) AS n, sum(y) AS positives,
+         -avg(y * ln(least(1 - 1e-15, greatest(1e-15, p))) + (1 - y) * ln(1 - least(1 - 1e-15, greatest(1e-15, p))))
+           AS mean_log_loss,
+         avg(CASE WHEN (p >= 0.5) = (y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM scored GROUP BY model_id)
+SELECT s.model_id, s.n, CAST(s.positives AS BIGINT) AS positives, s.mean_log_loss, s.accuracy,
+       CASE WHEN s.positives > 0 AND s.positives < s.n
+            THEN (a.rank_sum - s.positives * (s.positives + 1) / 2) / (s.positives * (s.n - s.positives)) END AS auc
+FROM summary s JOIN auc a USING (model_id)
+ORDER BY s.model_id
+"""

@@ -59,3 +59,53 @@ def department_profile(records: DataFrame, threshold: float = THRESHOLD) -> Data
     return out.select(
         "department", "n", "mean_h", "median_h", "stddev_h", "exceedances", "annual_rate", "annual_slope"
     ).orderBy("department")
+
+
+# Reference SQL (DuckDB, over a view named accel_records) for the two profiles.
+
+DEPARTMENT_YEAR_PROFILE_SQL = r"""
+WITH rows AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+         CAST(substr(event_date, 1, 4) AS INTEGER) AS year, greatest(acc_ns, acc_ew) AS h
+  FROM accel_records
+  WHERE length(event_date) >= 8 AND regexp_matches(event_date, '^[0-9]{4}')
+    AND isfinite(acc_ns) AND isfinite(acc_ew))
+SELECT department, year, count(*) AS n, avg(h) AS mean_h, list_sort(list(h))[count(*) // 2 + 1] AS median_h,
+       stddev_pop(h) AS stddev_h, max(h) AS max_h,
+       CAST(sum(CASE WHEN h >= 0.2 THEN 1 ELSE 0 END) AS BIGINT) AS exceedances,
+       sum(CASE WHEN h >= 0.2 THEN 1 ELSE 0 END) / count(*) AS rate
+FROM rows
+WHERE department <> ''
+GROUP BY department, year
+ORDER BY department, year
+"""
+
+DEPARTMENT_PROFILE_SQL = r"""
+WITH rows AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+         substr(event_date, 1, 4) AS year, CAST(substr(event_date, 1, 6) AS INTEGER) AS year_month,
+         greatest(acc_ns, acc_ew) AS h
+  FROM accel_records
+  WHERE length(event_date) >= 8 AND regexp_matches(event_date, '^[0-9]{6}')
+    AND isfinite(acc_ns) AND isfinite(acc_ew)),
+valid AS (SELECT * FROM rows WHERE department <> ''),
+stats AS (
+  SELECT department, count(*) AS n, avg(h) AS mean_h, list_sort(list(h))[count(*) // 2 + 1] AS median_h,
+         stddev_pop(h) AS stddev_h, CAST(sum(CASE WHEN h >= 0.2 THEN 1 ELSE 0 END) AS BIGINT) AS exceedances
+  FROM valid GROUP BY department),
+yearly AS (
+  SELECT department, avg(CASE WHEN h >= 0.2 THEN 1.0 ELSE 0.0 END) AS rate FROM valid GROUP BY department, year),
+rate AS (SELECT department, avg(rate) AS annual_rate FROM yearly GROUP BY department),
+monthly AS (
+  SELECT department, year_month,
+         sign(t) * ((2 * abs(t) + 1000 * k) // (2000 * k)) / 1000000.0 AS y
+  FROM (SELECT department, year_month, sum(CAST(round(h * 1000000000) AS HUGEINT)) AS t, count(*) AS k
+        FROM valid GROUP BY department, year_month)),
+trend AS (
+  SELECT department, CASE WHEN count(*) >= 2 THEN 12 * regr_slope(y, x) END AS annual_slope
+  FROM (SELECT *, row_number() OVER (PARTITION BY department ORDER BY year_month) - 1 AS x FROM monthly)
+  GROUP BY department)
+SELECT s.department, s.n, s.mean_h, s.median_h, s.stddev_h, s.exceedances, r.annual_rate, t.annual_slope
+FROM stats s JOIN rate r USING (department) LEFT JOIN trend t USING (department)
+ORDER BY s.department
+"""

@@ -65,3 +65,95 @@ def department_name_variants(records: DataFrame) -> DataFrame:
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
     return per_raw.withColumn("_k", spellings).where(F.col("_k") > 1).drop("_k").orderBy("canonical", "raw")
+
+
+# Reference SQL (DuckDB, over views named accel_lines and accel_records). Delivered lines are split
+# on every comma; each field is trimmed of characters U+0000..U+0020; a number counts only as a
+# finite plain decimal. List positions in SQL are 1-based, so field i is t[i + 1].
+
+def delivered_fields_sql(header_test: str) -> str:
+    """Considered lines (blank and header lines left out) with trimmed fields ``t`` and numbers ``x``."""
+    return r"""
+SELECT file_name, line_no, line, len(pieces) AS n_fields, t,
+       list_transform(t, lambda v: CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                    AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END) AS x
+FROM (SELECT *, string_split(line, ',') AS pieces,
+             list_transform(string_split(line, ','), lambda v: regexp_replace(v, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
+               AS t
+      FROM accel_lines
+      WHERE regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> '' AND NOT (""" + header_test + r"""))
+"""
+
+
+CUTOFF_LINES_SQL = delivered_fields_sql("contains(line, 'FECHA_CORTE')")
+
+PARSE_RECORD_LINES_SQL = r"""
+SELECT file_name, line_no, CAST(n_fields AS INTEGER) AS n_fields, t[3] AS department, t[6] AS event_date,
+       t[8] AS station_code, x[9] AS station_lat, x[10] AS station_lon, x[11] AS acc_vertical,
+       x[12] AS acc_ns, x[13] AS acc_ew
+FROM (""" + CUTOFF_LINES_SQL + r""")
+ORDER BY file_name, line_no
+"""
+
+# First failing reason per analysis, in the order short, department, date, number.
+LINE_OUTCOMES_SQL = r"""
+WITH l AS (""" + CUTOFF_LINES_SQL + r"""),
+outcomes AS (
+  SELECT file_name, line_no, line, 'mean' AS analysis,
+         CASE WHEN n_fields < 13 THEN 'short' WHEN coalesce(t[3], '') = '' THEN 'department'
+              WHEN x[11] IS NULL OR x[12] IS NULL OR x[13] IS NULL THEN 'number' END AS reason FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'stddev',
+         CASE WHEN n_fields < 13 THEN 'short' WHEN coalesce(t[3], '') = '' THEN 'department'
+              WHEN x[11] IS NULL OR x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'ols_department',
+         CASE WHEN n_fields < 13 THEN 'short' WHEN coalesce(t[3], '') = '' THEN 'department'
+              WHEN x[11] IS NULL OR x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'ols_global',
+         CASE WHEN n_fields < 13 THEN 'short'
+              WHEN x[11] IS NULL OR x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'exceedance',
+         CASE WHEN n_fields < 13 THEN 'short' WHEN coalesce(t[3], '') = '' THEN 'department'
+              WHEN coalesce(length(t[6]), 0) < 8 THEN 'date'
+              WHEN x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'trend',
+         CASE WHEN n_fields < 13 THEN 'short' WHEN coalesce(t[3], '') = '' THEN 'department'
+              WHEN NOT coalesce(regexp_matches(t[6], '^[0-9]{6}'), false) THEN 'date'
+              WHEN x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l
+  UNION ALL
+  SELECT file_name, line_no, line, 'hazard',
+         CASE WHEN n_fields < 13 THEN 'short'
+              WHEN x[9] IS NULL OR x[10] IS NULL OR x[12] IS NULL OR x[13] IS NULL THEN 'number' END FROM l)
+SELECT * FROM outcomes
+"""
+
+REJECTED_LINES_MEAN_SQL = r"""
+SELECT file_name, line_no, analysis, reason, line
+FROM (""" + LINE_OUTCOMES_SQL + r""")
+WHERE analysis = 'mean' AND reason IS NOT NULL
+ORDER BY file_name, line_no
+"""
+
+VALIDATION_SUMMARY_SQL = r"""
+SELECT analysis, coalesce(reason, 'kept') AS outcome, count(*) AS n_lines
+FROM (""" + LINE_OUTCOMES_SQL + r""")
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+DEPARTMENT_NAME_VARIANTS_SQL = r"""
+WITH per_raw AS (
+  SELECT department AS raw, upper(regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS canonical,
+         count(*) AS n_rows
+  FROM accel_records
+  WHERE department IS NOT NULL
+  GROUP BY department)
+SELECT canonical, raw, n_rows
+FROM per_raw
+WHERE canonical IN (SELECT canonical FROM per_raw GROUP BY canonical HAVING count(*) > 1)
+ORDER BY canonical, raw
+"""
