@@ -29,7 +29,9 @@ from tremorlab.plans.exceedance import (
     finish_ranking,
     write_year_stage_text,
 )
-from tremorlab.plans.least_squares import ols_fit
+from tremorlab.plans.exceedance import EXCEEDANCE_RANKING_SQL
+from tremorlab.plans.least_squares import OLS_BY_DEPARTMENT_SQL, ols_fit
+from tremorlab.plans.quality import delivered_fields_sql
 from tremorlab.plans.readings import THRESHOLD
 from tremorlab.plans.trend import (
     MONTH_STAGE_SCHEMA,
@@ -260,3 +262,147 @@ def hazard_model_report(spark: SparkSession, input_path: str, output_path: str,
     saved.orderBy(F.desc("iteration")).limit(1).select("iteration", "beta0", "beta1", "beta2").write.mode(
         "errorifexists").parquet(f"{output_path}/final")
     return saved.orderBy("iteration")
+
+
+# Reference SQL (DuckDB, over a view named accel_lines) for what the report jobs return. Each job
+# has its own header rule; ``t`` holds the trimmed fields and ``x`` their numbers (1-based lists).
+
+MEAN_REPORT_SQL = r"""
+SELECT t[3] AS department, avg(x[11]) AS mean_vertical, avg(x[12]) AS mean_ns, avg(x[13]) AS mean_ew
+FROM (""" + delivered_fields_sql("contains(line, 'FECHA_CORTE')") + r""")
+WHERE n_fields >= 13 AND t[3] <> '' AND x[11] IS NOT NULL AND x[12] IS NOT NULL AND x[13] IS NOT NULL
+GROUP BY 1
+ORDER BY 1
+"""
+
+STDDEV_REPORT_SQL = r"""
+SELECT t[3] AS department, stddev_pop(x[11]) AS stddev_vertical, stddev_pop(x[12]) AS stddev_ns,
+       stddev_pop(x[13]) AS stddev_ew
+FROM (""" + delivered_fields_sql("contains(line, 'FECHA_CORTE')") + r""")
+WHERE n_fields >= 13 AND t[3] <> '' AND x[11] IS NOT NULL AND x[12] IS NOT NULL AND x[13] IS NOT NULL
+GROUP BY 1
+ORDER BY 1
+"""
+
+# Lenient mode (invalid lines skipped) for the department COSTA CENTRAL.
+YEARLY_MEDIAN_REPORT_COSTA_CENTRAL_SQL = r"""
+SELECT CAST(substr(t[6], 1, 4) AS INTEGER) AS year,
+       list_sort(list(x[11]))[count(*) // 2 + 1] AS median_vertical,
+       list_sort(list(x[12]))[count(*) // 2 + 1] AS median_ns,
+       list_sort(list(x[13]))[count(*) // 2 + 1] AS median_ew
+FROM (""" + delivered_fields_sql("contains(line, 'FECHA_CORTE')") + r""")
+WHERE upper(t[3]) = 'COSTA CENTRAL' AND n_fields >= 13 AND regexp_matches(t[6], '^[0-9]{4}')
+  AND x[11] IS NOT NULL AND x[12] IS NOT NULL AND x[13] IS NOT NULL
+GROUP BY 1
+ORDER BY 1
+"""
+
+EXCEEDANCE_REPORT_SQL = r"""
+WITH yearly AS (
+  SELECT t[3] AS department, substr(t[6], 1, 4) AS year,
+         sum(CASE WHEN greatest(x[12], x[13]) >= 0.2 THEN 1 ELSE 0 END) AS e, count(*) AS n
+  FROM (""" + delivered_fields_sql("contains(line, 'FECHA_CORTE') OR contains(line, 'ACEL_MAX_VERTICAL')") + r""")
+  WHERE n_fields >= 13 AND t[3] <> '' AND length(t[6]) >= 8 AND x[12] IS NOT NULL AND x[13] IS NOT NULL
+  GROUP BY 1, 2),
+summary AS (
+  SELECT department, CAST(sum(e) AS BIGINT) AS exceedances, count(*) AS n_years,
+         CAST(sum(n) AS BIGINT) AS n_readings, avg(CAST(e AS DOUBLE) / n) AS annual_rate
+  FROM yearly GROUP BY department)
+SELECT department, exceedances, n_years, n_readings, annual_rate,
+       CASE WHEN annual_rate <> 0 THEN 1.0 / annual_rate END AS return_period
+FROM summary
+ORDER BY exceedances DESC, n_readings DESC, department
+"""
+
+TREND_REPORT_SQL = r"""
+WITH monthly AS (
+  SELECT department, year_month, sign(s) * ((2 * abs(s) + 1000 * k) // (2000 * k)) / 1000000.0 AS y
+  FROM (SELECT t[3] AS department, CAST(substr(t[6], 1, 6) AS INTEGER) AS year_month,
+               sum(CAST(round(greatest(x[12], x[13]) * 1000000000) AS HUGEINT)) AS s, count(*) AS k
+        FROM (""" + delivered_fields_sql("contains(line, 'FECHA_EVENTO')") + r""")
+        WHERE n_fields >= 13 AND t[3] <> '' AND regexp_matches(t[6], '^[0-9]{6}')
+          AND x[12] IS NOT NULL AND x[13] IS NOT NULL
+        GROUP BY 1, 2)),
+indexed AS (SELECT *, row_number() OVER (PARTITION BY department ORDER BY year_month) - 1 AS i FROM monthly)
+SELECT department, 12 * regr_slope(y, i) AS annual_slope,
+       CASE WHEN min(y) = max(y) THEN 0.0 ELSE regr_r2(y, i) END AS r2, count(*) AS n_months,
+       avg(y) AS mean_monthly
+FROM indexed
+GROUP BY department
+HAVING count(*) >= 2
+ORDER BY round(annual_slope, 6) DESC, department
+"""
+
+
+def _line_fit_sql(key: str, department_test: str) -> str:
+    return r"""
+WITH rows AS (
+  SELECT """ + key + r""" AS group_key, x[11] AS y, x[12] AS x1, x[13] AS x2
+  FROM (""" + delivered_fields_sql("contains(line, 'ACEL_MAX_VERTICAL') OR contains(line, 'FECHA_CORTE')") + r""")
+  WHERE n_fields >= 13 AND x[11] IS NOT NULL AND x[12] IS NOT NULL AND x[13] IS NOT NULL""" + department_test + r"""),
+m AS (
+  SELECT group_key, count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS v1,
+         var_pop(x2) AS v2, var_pop(y) AS vy, covar_pop(x1, x2) AS c12, covar_pop(x1, y) AS c1y,
+         covar_pop(x2, y) AS c2y
+  FROM rows GROUP BY group_key),
+b AS (
+  SELECT *, CASE WHEN ok THEN (c1y * v2 - c2y * c12) / d END AS b1, CASE WHEN ok THEN (c2y * v1 - c1y * c12) / d END AS b2
+  FROM (SELECT *, v1 * v2 - c12 * c12 AS d,
+               n >= 3 AND n * n * n * (v1 * v2 - c12 * c12) >= 1e-12 AND (v1 * v2 - c12 * c12) > 1e-12 * v1 * v2 AS ok
+        FROM m))
+SELECT group_key, my - b1 * m1 - b2 * m2 AS beta0, b1 AS beta1, b2 AS beta2,
+       CASE WHEN NOT ok THEN NULL WHEN n * vy <= 1e-12 THEN 1.0
+            ELSE least(1.0, greatest(0.0, (b1 * c1y + b2 * c2y) / vy)) END AS r2, n
+FROM b
+ORDER BY group_key
+"""
+
+
+OLS_GLOBAL_REPORT_SQL = _line_fit_sql("'ALL'", "")
+
+OLS_DEPARTMENT_REPORT_SQL = _line_fit_sql("t[3]", " AND t[3] <> ''")
+
+HAZARD_REPORT_SQL = r"""
+WITH RECURSIVE rows AS (
+  SELECT x[9] AS lat, x[10] AS lon,
+         CASE WHEN greatest(abs(x[12]), abs(x[13])) > 0.2 THEN 1.0 ELSE 0.0 END AS y
+  FROM (""" + delivered_fields_sql("contains(line, 'FECHA_CORTE')") + r""")
+  WHERE n_fields >= 13 AND x[9] IS NOT NULL AND x[10] IS NOT NULL AND x[12] IS NOT NULL AND x[13] IS NOT NULL),
+steps(iteration, grad0, grad1, grad2, beta0, beta1, beta2) AS (
+  SELECT 0, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE),
+         CAST(0 AS DOUBLE)
+  UNION ALL
+  SELECT s.iteration + 1, g.g0, g.g1, g.g2, s.beta0 - 0.05 * g.g0, s.beta1 - 0.05 * g.g1, s.beta2 - 0.05 * g.g2
+  FROM steps s,
+       LATERAL (SELECT coalesce(sum(e), 0) AS g0, coalesce(sum(e * lat), 0) AS g1, coalesce(sum(e * lon), 0) AS g2
+                FROM (SELECT 1 / (1 + exp(-(s.beta0 + s.beta1 * lat + s.beta2 * lon))) - y AS e, lat, lon
+                      FROM rows)) g
+  WHERE s.iteration < 20)
+SELECT CAST(iteration AS INTEGER) AS iteration, grad0, grad1, grad2, beta0, beta1, beta2
+FROM steps
+WHERE iteration >= 1
+ORDER BY iteration
+"""
+
+# The printed report lines; printf rounds from the exact binary value (on an exact tie it rounds to
+# even, where the reports round up, which the test tables never hit).
+EXCEEDANCE_REPORT_TEXT_SQL = r"""
+SELECT 1 AS line_no,
+       concat_ws(chr(9), 'DEPARTAMENTO', 'Excedencias', 'Anios', 'Eventos', 'Rate_anual', 'T_ret_anios') AS line
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY exceedances DESC, n_readings DESC, department) + 1 AS INTEGER),
+       concat_ws(chr(9), department, CAST(exceedances AS VARCHAR), CAST(n_years AS VARCHAR),
+                 CAST(n_readings AS VARCHAR), printf('%.6f', annual_rate), coalesce(printf('%.3f', return_period), 'INF'))
+FROM (""" + EXCEEDANCE_RANKING_SQL + r""")
+ORDER BY line_no
+"""
+
+OLS_DEPARTMENT_REPORT_TEXT_SQL = r"""
+SELECT 1 AS line_no, concat_ws(chr(9), 'KEY', 'beta0', 'beta1(NS)', 'beta2(EO)', 'R2', 'n') AS line
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY group_key) + 1 AS INTEGER),
+       concat_ws(chr(9), group_key, coalesce(printf('%.6f', beta0), 'NA'), coalesce(printf('%.6f', beta1), 'NA'),
+                 coalesce(printf('%.6f', beta2), 'NA'), coalesce(printf('%.6f', r2), 'NA'), CAST(n AS VARCHAR))
+FROM (""" + OLS_BY_DEPARTMENT_SQL + r""")
+ORDER BY line_no
+"""
