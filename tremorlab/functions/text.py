@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Characters U+0000 to U+0020 (controls and space): what a delivered field is trimmed of.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
+# The largest finite double; a decimal beyond it parses as infinity.
+LARGEST_DOUBLE = 1.7976931348623157e308
+
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -40,8 +43,7 @@ def parse_decimal(c: Column | str) -> Column:
     """
     text = _col(c)
     value = text.try_cast("double")
-    ok = text.rlike(DECIMAL_PATTERN) & finite(value)
-    return F.when(ok, value)
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) <= F.lit(LARGEST_DOUBLE)), value)
 
 
 def first_chars_are_digits(c: Column | str, count: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlab.functions.peaks import logistic
-from tremorlab.operators.sizing import broadcast_if_small, materialize
+from tremorlab.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType(), False),
@@ -89,16 +89,19 @@ def descent_by_group(compact: DataFrame, keys: Sequence[str], iterations: int =
                      learning_rate: float = 0.05) -> DataFrame:
     """The same recurrence run separately for every group, all groups in one pass per step.
 
-    The per-group coefficients are a small table joined to the compact rows
-    (broadcast after a size check) and saved each step to cut lineage.
+    The per-group coefficients are a table of one row per group, joined to
+    the compact rows and saved each step to cut lineage. Its size is the
+    number of groups, the same at every step, so it is measured once: small
+    enough, it is broadcast; otherwise the join shuffles.
     """
     keys = list(keys)
     beta = materialize(compact.select(*keys).distinct().select(
         *keys, F.lit(0.0).alias("beta0"), F.lit(0.0).alias("beta1"), F.lit(0.0).alias("beta2")
     ))
+    small = beta.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     steps = []
     for step in range(1, iterations + 1):
-        side = broadcast_if_small(beta)
+        side = F.broadcast(beta) if small else beta
         joined = compact.join(side, keys)
         p = logistic(linear_score(F.col("beta0"), F.col("beta1"), F.col("beta2")))
         grads = joined.groupBy(*keys, "beta0", "beta1", "beta2").agg(*gradient_exprs(p))

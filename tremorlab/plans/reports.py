@@ -42,7 +42,6 @@ from tremorlab.plans.trend import (
 )
 from tremorlab.sources.lines import (
     CUTOFF_HEADER,
-    EVENT_DATE,
     EVENT_DATE_HEADER,
     FIELD_COUNT,
     RULES,
@@ -50,10 +49,7 @@ from tremorlab.sources.lines import (
     considered,
     date_ok,
     failure_reason,
-    field,
-    number,
     read_csv_folder,
-    typed_fields,
     valid_lines,
     with_fields,
 )
@@ -118,17 +114,17 @@ def yearly_median_report(spark: SparkSession, input_path: str, output_path: str,
     invalid or any considered line has fewer than 3 fields; nothing is written.
     """
     split = with_fields(considered(read_delivered(spark, input_path, fmt), (CUTOFF_HEADER,)))
-    belongs = F.upper(F.coalesce(field(2), F.lit(""))) == F.upper(ascii_trim(F.lit(dept)))
+    belongs = F.upper(F.coalesce(F.col("department"), F.lit(""))) == F.upper(ascii_trim(F.lit(dept)))
     valid = (
         (F.col("n_fields") >= FIELD_COUNT)
-        & date_ok(field(EVENT_DATE), "year4")
-        & number(10).isNotNull() & number(11).isNotNull() & number(12).isNotNull()
+        & date_ok(F.col("event_date"), "year4")
+        & F.col("acc_vertical").isNotNull() & F.col("acc_ns").isNotNull() & F.col("acc_ew").isNotNull()
     )
     if strict:
         bad = (F.col("n_fields") < 3) | (belongs & ~valid)
         message = F.concat(F.lit("invalid delivered line: "), F.col("line"))
         split = split.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    rows = typed_fields(split.where(belongs & valid)).withColumn("year", year_of("event_date"))
+    rows = split.where(belongs & valid).withColumn("year", year_of("event_date"))
     med = grouped_upper_median(rows, ["year"], ["acc_vertical", "acc_ns", "acc_ew"], MEDIAN_NAMES)
     # Saved before anything is written, so a strict failure leaves no output.
     result = materialize(med.select("year", *MEDIAN_NAMES))
@@ -253,7 +249,7 @@ def hazard_model_report(spark: SparkSession, input_path: str, output_path: str,
     split.where(reason.isNotNull()).select(
         "file_name", "line_no", reason.alias("reason"), "line"
     ).write.mode("errorifexists").parquet(f"{output_path}/rejected")
-    rows = typed_fields(split.where(reason.isNull()))
+    rows = split.where(reason.isNull())
     rows = rows.withColumn("label", above(abs_peak(), threshold))
     compact = compact_training_set(rows, "station_lat", "station_lon", "label")
     history = descent(spark, compact, iterations, learning_rate)

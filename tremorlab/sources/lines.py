@@ -82,61 +82,59 @@ def considered(lines: DataFrame, markers: Sequence[str] = (CUTOFF_HEADER,), line
     return lines.where(keep)
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_f`` (the comma-split pieces) and ``n_fields``."""
-    parts = F.split(F.col(line_col), ",", -1)
-    return lines.withColumn("_f", parts).withColumn("n_fields", F.size(parts).cast("int"))
-
+TEXT_FIELDS = {"department": DEPARTMENT, "event_date": EVENT_DATE, "station_code": STATION_CODE}
+NUMBER_FIELDS = {"station_lat": LAT, "station_lon": LON, "acc_vertical": VERTICAL, "acc_ns": NS, "acc_ew": EW}
 
-def field(i: int) -> Column:
-    """Trimmed text of field ``i`` (0-based), NULL when the line is shorter."""
-    return ascii_trim(F.try_element_at(F.col("_f"), F.lit(i + 1)))
 
+def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``n_fields`` and the typed fields the analyses read, each split, trimmed and parsed once.
 
-def number(i: int) -> Column:
-    """Field ``i`` as a finite double, NULL when missing or not a finite decimal."""
-    return parse_decimal(field(i))
+    Text fields (department, event_date, station_code) are trimmed text, NULL
+    when the line is too short; number fields are finite doubles or NULL.
+    """
+    split = lines.withColumn("_f", F.split(F.col(line_col), ",", -1))
+    base = [c for c in lines.columns]
+    trimmed = split.select(
+        *base,
+        F.size("_f").cast("int").alias("n_fields"),
+        *[field(i).alias(name) for name, i in TEXT_FIELDS.items()],
+        *[field(i).alias(f"_t_{name}") for name, i in NUMBER_FIELDS.items()],
+    )
+    return trimmed.select(
+        *base, "n_fields", *TEXT_FIELDS,
+        *[parse_decimal(F.col(f"_t_{name}")).alias(name) for name in NUMBER_FIELDS],
+    )
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
-    """Typed columns of a split line (``with_fields`` output), extra fields ignored."""
-    return lines.select(
-        *[c for c in lines.columns if c not in ("_f",)],
-        field(DEPARTMENT).alias("department"),
-        field(EVENT_DATE).alias("event_date"),
-        field(STATION_CODE).alias("station_code"),
-        number(LAT).alias("station_lat"),
-        number(LON).alias("station_lon"),
-        number(VERTICAL).alias("acc_vertical"),
-        number(NS).alias("acc_ns"),
-        number(EW).alias("acc_ew"),
-    )
+def field(i: int) -> Column:
+    """Trimmed text of field ``i`` (0-based) of the split pieces ``_f``, NULL when the line is shorter."""
+    return ascii_trim(F.try_element_at(F.col("_f"), F.lit(i + 1)))
 
 
 def parse_lines(lines: DataFrame, markers: Sequence[str] = (CUTOFF_HEADER,)) -> DataFrame:
     """Considered lines as typed readings, keeping file name and line number."""
-    typed = typed_fields(with_fields(considered(lines, markers)))
+    typed = with_fields(considered(lines, markers))
     return typed.select(*[F.col(f.name).cast(f.dataType) for f in PARSED_SCHEMA.fields])
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """What one analysis needs from a line (field positions are 0-based)."""
+    """What one analysis needs from a line: a department, numbers in the named fields, a date test."""
 
     department: bool
-    numbers: tuple[int, ...]
+    numbers: tuple[str, ...]
     date: str | None = None
 
 
 # Needs of each analysis; date rules are named in ``date_ok``.
 RULES: dict[str, LineRule] = {
-    "mean": LineRule(True, (VERTICAL, NS, EW)),
-    "stddev": LineRule(True, (VERTICAL, NS, EW)),
-    "ols_department": LineRule(True, (VERTICAL, NS, EW)),
-    "ols_global": LineRule(False, (VERTICAL, NS, EW)),
-    "exceedance": LineRule(True, (NS, EW), "min8"),
-    "trend": LineRule(True, (NS, EW), "month6"),
-    "hazard": LineRule(False, (LAT, LON, NS, EW)),
+    "mean": LineRule(True, ("acc_vertical", "acc_ns", "acc_ew")),
+    "stddev": LineRule(True, ("acc_vertical", "acc_ns", "acc_ew")),
+    "ols_department": LineRule(True, ("acc_vertical", "acc_ns", "acc_ew")),
+    "ols_global": LineRule(False, ("acc_vertical", "acc_ns", "acc_ew")),
+    "exceedance": LineRule(True, ("acc_ns", "acc_ew"), "min8"),
+    "trend": LineRule(True, ("acc_ns", "acc_ew"), "month6"),
+    "hazard": LineRule(False, ("station_lat", "station_lon", "acc_ns", "acc_ew")),
 }
 
 ANALYSES = tuple(RULES)
@@ -160,17 +158,16 @@ def failure_reason(rule: LineRule) -> Column:
     """First failing reason of a split line: 'short', 'department', 'date' or 'number'; NULL if valid."""
     reason = F.when(F.col("n_fields") < FIELD_COUNT, F.lit("short"))
     if rule.department:
-        reason = reason.when(F.coalesce(field(DEPARTMENT), F.lit("")) == "", F.lit("department"))
+        reason = reason.when(F.coalesce(F.col("department"), F.lit("")) == "", F.lit("department"))
     if rule.date:
-        reason = reason.when(~date_ok(field(EVENT_DATE), rule.date), F.lit("date"))
+        reason = reason.when(~date_ok(F.col("event_date"), rule.date), F.lit("date"))
     numbers_ok = F.lit(True)
-    for i in rule.numbers:
-        numbers_ok = numbers_ok & number(i).isNotNull()
+    for name in rule.numbers:
+        numbers_ok = numbers_ok & F.col(name).isNotNull()
     return reason.when(~numbers_ok, F.lit("number"))
 
 
 def valid_lines(lines: DataFrame, analysis: str, markers: Sequence[str] = (CUTOFF_HEADER,)) -> DataFrame:
     """Typed considered lines that meet one analysis' needs."""
     split = with_fields(considered(lines, markers))
-    kept = split.where(failure_reason(RULES[analysis]).isNull())
-    return typed_fields(kept)
+    return split.where(failure_reason(RULES[analysis]).isNull())
