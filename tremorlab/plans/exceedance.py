@@ -191,7 +191,7 @@ def station_summary(records: DataFrame, stations: DataFrame, threshold: float =
     ).orderBy("station_code")
 
 
-# Reference SQL (DuckDB, over views named accel_records and stations) for the analyses above.
+# Equivalent SQL (DuckDB, over views named accel_records and stations) for the analyses above.
 
 EXCEEDANCE_ROWS_SQL = r"""
 SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,

@@ -3,7 +3,7 @@
 label = 1 when the larger absolute horizontal component is strictly above the
 threshold. The recurrence of ``hazard_model`` is plain full-batch descent on
 the summed gradient with unscaled coordinates; it need not converge, and is
-kept as the reference recurrence. ``hazard_model_averaged`` and
+kept as the plain recurrence. ``hazard_model_averaged`` and
 ``hazard_logistic_optimum`` are the usable fits.
 """
 
@@ -257,7 +257,7 @@ def write_final_coefficients(history: DataFrame, path: str) -> None:
 EMPTY_HISTORY = T.StructType(HISTORY_SCHEMA.fields)
 
 
-# Reference SQL (DuckDB, over views named accel_records and model_coefs). The descent is a
+# Equivalent SQL (DuckDB, over views named accel_records and model_coefs). The descent is a
 # recursive query whose step joins the training rows and sums the gradient at the step's coefficients.
 
 TRAINING_ROWS_SQL = r"""

@@ -69,7 +69,7 @@ def ols_residuals(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view named accel_records): the centred least-squares formulas
+# Equivalent SQL (DuckDB, over a view named accel_records): the centred least-squares formulas
 # with D = v1*v2 - c12^2; a group is unsolvable when n < 3, n^3*D < 1e-12 or D <= 1e-12*v1*v2.
 
 def _fit_sql(keys: str, source: str, order: str) -> str:

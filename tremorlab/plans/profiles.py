@@ -61,7 +61,7 @@ def department_profile(records: DataFrame, threshold: float = THRESHOLD) -> Data
     ).orderBy("department")
 
 
-# Reference SQL (DuckDB, over a view named accel_records) for the two profiles.
+# Equivalent SQL (DuckDB, over a view named accel_records) for the two profiles.
 
 DEPARTMENT_YEAR_PROFILE_SQL = r"""
 WITH rows AS (

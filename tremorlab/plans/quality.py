@@ -67,7 +67,7 @@ def department_name_variants(records: DataFrame) -> DataFrame:
     return per_raw.withColumn("_k", spellings).where(F.col("_k") > 1).drop("_k").orderBy("canonical", "raw")
 
 
-# Reference SQL (DuckDB, over views named accel_lines and accel_records). Delivered lines are split
+# Equivalent SQL (DuckDB, over views named accel_lines and accel_records). Delivered lines are split
 # on every comma; each field is trimmed of characters U+0000..U+0020; a number counts only as a
 # finite plain decimal. List positions in SQL are 1-based, so field i is t[i + 1].
 

@@ -260,7 +260,7 @@ def hazard_model_report(spark: SparkSession, input_path: str, output_path: str,
     return saved.orderBy("iteration")
 
 
-# Reference SQL (DuckDB, over a view named accel_lines) for what the report jobs return. Each job
+# Equivalent SQL (DuckDB, over a view named accel_lines) for what the report jobs return. Each job
 # has its own header rule; ``t`` holds the trimmed fields and ``x`` their numbers (1-based lists).
 
 MEAN_REPORT_SQL = r"""
