@@ -290,3 +290,11 @@ def horizontal_peaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def hazard_location_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return classifier.hazard_location_classifier(spark, read_records(spark, tables))
+
+
+def exceedance_by_network(spark: SparkSession, tables: str) -> DataFrame:
+    return exceedance.exceedance_by_network(read_records(spark, tables), read_stations(spark, tables))
+
+
+def readings_outside_service(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.readings_outside_service(read_records(spark, tables), read_stations(spark, tables))

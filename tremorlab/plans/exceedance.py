@@ -191,6 +191,29 @@ def station_summary(records: DataFrame, stations: DataFrame, threshold: float =
     ).orderBy("station_code")
 
 
+def exceedance_by_network(records: DataFrame, stations: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Exceedances and mean yearly exceedance fraction per station network.
+
+    Readings count as in the ranking (trimmed department, date of at least 8
+    characters, finite horizontals); each joins the station list by exact
+    station code, and codes missing from the list form the NULL network. The
+    per-station aggregate runs before the join, so only one row per station
+    and year meets the (size-checked, broadcast) station list.
+    """
+    rows = exceedance_rows(records)
+    per_station = rows.groupBy("station_code", "year").agg(
+        F.sum(at_least("h", threshold)).cast("long").alias("exceedances"), F.count(F.lit(1)).alias("n_readings")
+    )
+    listed = broadcast_if_small(stations.select("station_code", "network"))
+    yearly = per_station.join(listed, "station_code", "left").groupBy("network", "year").agg(
+        F.sum("exceedances").cast("long").alias("exceedances"), F.sum("n_readings").cast("long").alias("n_readings")
+    )
+    summary = mean_period_rate(with_period_rate(yearly), ["network"])
+    return with_return_period(summary).select(
+        "network", "exceedances", "n_years", "n_readings", "annual_rate", "return_period"
+    ).orderBy(F.desc("exceedances"), F.asc_nulls_last("network"))
+
+
 # Equivalent SQL (DuckDB, over views named accel_records and stations) for the analyses above.
 
 EXCEEDANCE_ROWS_SQL = r"""
@@ -313,3 +336,23 @@ SELECT p.station_code, s.station_code IS NOT NULL AS known, s.network, s.departm
 FROM per_code p LEFT JOIN stations s ON p.station_code = s.station_code
 ORDER BY p.station_code
 """
+
+EXCEEDANCE_BY_NETWORK_SQL = r"""
+WITH yearly AS (
+  SELECT s.network, r.year, sum(CASE WHEN r.h >= 0.2 THEN 1 ELSE 0 END) AS e, count(*) AS n
+  FROM (SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department, station_code,
+               substr(event_date, 1, 4) AS year, greatest(acc_ns, acc_ew) AS h
+        FROM accel_records
+        WHERE length(event_date) >= 8 AND isfinite(acc_ns) AND isfinite(acc_ew)) r
+  LEFT JOIN stations s ON r.station_code = s.station_code
+  WHERE r.department <> ''
+  GROUP BY s.network, r.year),
+summary AS (
+  SELECT network, CAST(sum(e) AS BIGINT) AS exceedances, count(*) AS n_years, CAST(sum(n) AS BIGINT) AS n_readings,
+         avg(CAST(e AS DOUBLE) / n) AS annual_rate
+  FROM yearly GROUP BY network)
+SELECT network, exceedances, n_years, n_readings, annual_rate,
+       CASE WHEN annual_rate <> 0 THEN 1.0 / annual_rate END AS return_period
+FROM summary
+ORDER BY exceedances DESC, network NULLS LAST
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlab.functions.text import ascii_trim
+from tremorlab.operators.sizing import broadcast_if_small
 from tremorlab.sources.lines import (
     ANALYSES,
     CUTOFF_HEADER,
@@ -67,6 +68,28 @@ def department_name_variants(records: DataFrame) -> DataFrame:
     return per_raw.withColumn("_k", spellings).where(F.col("_k") > 1).drop("_k").orderBy("canonical", "raw")
 
 
+def readings_outside_service(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per listed station: readings dated before it opened or after it closed.
+
+    The event date is read as a calendar date (yyyyMMdd); readings whose date
+    is not a real day are counted apart. Readings are aggregated per station
+    and day before they meet the (broadcast, size-checked) station list.
+    """
+    day = F.try_to_date("event_date", "yyyyMMdd")
+    per_day = records.groupBy("station_code", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    listed = broadcast_if_small(stations.select("station_code", "network", "opened_on", "closed_on"))
+    joined = per_day.join(listed, "station_code")
+    before = F.col("day") < F.col("opened_on")
+    after = F.col("closed_on").isNotNull() & (F.col("day") > F.col("closed_on"))
+    agg = joined.groupBy("station_code", "network", "opened_on", "closed_on").agg(
+        F.sum("n").cast("long").alias("n_readings"),
+        F.coalesce(F.sum(F.when(before, F.col("n"))), F.lit(0)).cast("long").alias("n_before_open"),
+        F.coalesce(F.sum(F.when(after, F.col("n"))), F.lit(0)).cast("long").alias("n_after_close"),
+        F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_undated"),
+    )
+    return agg.where((F.col("n_before_open") > 0) | (F.col("n_after_close") > 0)).orderBy("station_code")
+
+
 # Equivalent SQL (DuckDB, over views named accel_lines and accel_records). Delivered lines are split
 # on every comma; each field is trimmed of characters U+0000..U+0020; a number counts only as a
 # finite plain decimal. List positions in SQL are 1-based, so field i is t[i + 1].
@@ -157,3 +180,15 @@ FROM per_raw
 WHERE canonical IN (SELECT canonical FROM per_raw GROUP BY canonical HAVING count(*) > 1)
 ORDER BY canonical, raw
 """
+
+READINGS_OUTSIDE_SERVICE_SQL = r"""
+WITH r AS (SELECT station_code, CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS day FROM accel_records),
+agg AS (
+  SELECT s.station_code, s.network, s.opened_on, s.closed_on, count(*) AS n_readings,
+         count(CASE WHEN r.day < s.opened_on THEN 1 END) AS n_before_open,
+         count(CASE WHEN s.closed_on IS NOT NULL AND r.day > s.closed_on THEN 1 END) AS n_after_close,
+         count(CASE WHEN r.day IS NULL THEN 1 END) AS n_undated
+  FROM r JOIN stations s ON r.station_code = s.station_code
+  GROUP BY 1, 2, 3, 4)
+SELECT * FROM agg WHERE n_before_open > 0 OR n_after_close > 0 ORDER BY station_code
+"""
