@@ -139,3 +139,19 @@ def test_logistic_saturates_without_error(spark):
 ])
 def test_fixed_rounds_half_up_from_the_binary_value(value, decimals, text):
     assert fixed(value, decimals) == text
+
+
+def test_grouped_auc_matches_all_pairs_with_ties(spark):
+    from tremorlab.operators.logistic import grouped_auc
+    rnd = random.Random(9)
+    rows = [("m", round(rnd.random(), 2), rnd.random() < 0.4) for _ in range(2000)]
+    rows += [("k", 0.5, True), ("k", 0.5, False), ("k", 0.7, True)]
+    df = spark.createDataFrame(rows, "g string, s double, label boolean")
+    per_score = df.groupBy("g", "s").agg(F.sum(F.col("label").cast("double")).alias("pos"),
+                                         F.sum((~F.col("label")).cast("double")).alias("neg"))
+    got = {r["g"]: r["auc"] for r in grouped_auc(per_score, ["g"], "s", "pos", "neg", buckets=4).collect()}
+    for g in ("m", "k"):
+        pos = [s for gg, s, lab in rows if gg == g and lab]
+        neg = [s for gg, s, lab in rows if gg == g and not lab]
+        wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+        assert got[g] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)

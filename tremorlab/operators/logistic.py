@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlab.functions.peaks import logistic
-from tremorlab.operators.sizing import BROADCAST_MAX_ROWS, materialize
+from tremorlab.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType(), False),
@@ -220,3 +220,43 @@ def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12)
         beta0=float(b[0] - beta1 * m1 - beta2 * m2), beta1=float(beta1), beta2=float(beta2)
     )
     return result
+
+
+# Score ranges per group for the AUC's running counts.
+AUC_BUCKETS = 256
+
+
+def grouped_auc(per_score: DataFrame, keys: Sequence[str], score: str, positives: str, negatives: str,
+                buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Area under the ROC curve per group from counts per distinct score, ties counting one half.
+
+    ``per_score`` holds one row per group and distinct score with the
+    (weighted) positive and negative counts at that score. AUC = Σ pos ·
+    (negatives below + ½ negatives at the score) / (P · N). The running count
+    of negatives is split in two: each group's scores are cut into
+    ``buckets`` ranges at approximate quantiles (cut points are a monotone
+    rule, so every score of a range is above all scores of earlier ranges),
+    totals per range are accumulated over the small range table, and the
+    within-range running counts use windows partitioned by group and range.
+    No group's scores are sorted in one task.
+    """
+    keys = list(keys)
+    cuts = per_score.groupBy(*keys).agg(
+        F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 4 * buckets).alias("_cuts")
+    )
+    ranged = per_score.join(broadcast_if_small(cuts), keys).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(score)))
+    ).drop("_cuts")
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum(negatives).alias("_range_neg"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_neg_before", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0.0)))
+    within = Window.partitionBy(*keys, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    below = ranged.join(totals.drop("_range_neg"), [*keys, "_range"]).withColumn(
+        "_below", F.col("_neg_before") + F.coalesce(F.sum(negatives).over(within), F.lit(0.0))
+    )
+    return below.groupBy(*keys).agg(
+        (F.sum(F.col(positives) * (F.col("_below") + 0.5 * F.col(negatives)))
+         / (F.sum(positives) * F.sum(negatives))).alias("auc"),
+        F.sum(positives).alias("_p"),
+        F.sum(negatives).alias("_q"),
+    ).select(*keys, F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("auc")).alias("auc"))

@@ -19,6 +19,7 @@ from tremorlab.operators.logistic import (
     HISTORY_SCHEMA,
     compact_training_set,
     descent,
+    grouped_auc,
     descent_by_group,
     gradient_exprs,
     linear_score,
@@ -198,8 +199,8 @@ def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: Data
 
     Each compact training row is scored by every run (a generated array, one
     element per run). AUC comes from positive and negative counts per distinct
-    probability and a running count of negatives in probability order, so no
-    pairs of rows are formed.
+    probability and a running count of negatives in probability order
+    (``grouped_auc``), so no pairs of rows are formed.
     """
     compact = compact_rows(records, threshold)
     runs = saved_runs(coefs)
@@ -222,11 +223,7 @@ def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: Data
         per_p = scored.groupBy("model_id", "p").agg(
             F.sum(F.col("w") * F.col("y")).alias("_pp"), F.sum(F.col("w") * (1 - F.col("y"))).alias("_np")
         )
-        below = Window.partitionBy("model_id").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-        per_p = per_p.withColumn("_nbelow", F.coalesce(F.sum("_np").over(below), F.lit(0.0)))
-        auc = per_p.groupBy("model_id").agg(
-            F.sum(F.col("_pp") * (F.col("_nbelow") + 0.5 * F.col("_np"))).alias("_u")
-        )
+        auc = grouped_auc(per_p, ["model_id"], "p", "_pp", "_np").withColumnRenamed("auc", "_auc")
         names = spark.createDataFrame([(r["model_id"],) for r in chunk], "model_id string")
         results.append(names.join(summary, "model_id", "left").join(auc, "model_id", "left"))
     if not results:
@@ -244,7 +241,7 @@ def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: Data
         pos.cast("long").alias("positives"),
         F.try_divide(F.col("_loss"), n).alias("mean_log_loss"),
         F.try_divide(F.col("_correct"), n).alias("accuracy"),
-        F.when((pos > 0) & (neg > 0), F.col("_u") / (pos * neg)).alias("auc"),
+        F.when((pos > 0) & (neg > 0), F.col("_auc")).alias("auc"),
     ).orderBy("model_id")
 
 
