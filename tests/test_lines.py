@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tremorlab.plans import quality, reports
-from tremorlab.sources.lines import RULES, considered, failure_reason, numbered_lines, with_fields
+from tremorlab.sources.lines import RULES, drop_headers, failure_reason, numbered_lines, parse_fields
 
 HEADER = ("FECHA_CORTE,ID_REGISTRO,DEPARTAMENTO,PROVINCIA,DISTRITO,FECHA_EVENTO,HORA_EVENTO,CODIGO_ESTACION,"
           "LAT_ESTACION,LON_ESTACION,ACEL_MAX_VERTICAL,ACEL_MAX_NORTE-SUR,ACEL_MAX_ESTE-OESTE")
@@ -48,7 +48,7 @@ CASES = [
 def verdicts(spark):
     rows = [(name, i + 2, line) for i, (name, line, _) in enumerate(CASES)]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    split = with_fields(considered(lines))
+    split = parse_fields(drop_headers(lines))
     cols = [failure_reason(RULES[a]).alias(a) for a in RULES]
     return {r["file_name"]: r.asDict() for r in split.select("file_name", *cols).collect()}
 
@@ -63,7 +63,7 @@ def test_line_verdicts(verdicts, name, line, expected):
 def test_headers_and_blank_lines_are_not_considered(spark):
     lines = spark.createDataFrame([("f", 1, HEADER), ("f", 2, VALID), ("f", 3, "   "), ("f", 4, ""),
                                    ("f", 5, HEADER)], "file_name string, line_no int, line string")
-    assert [r["line_no"] for r in considered(lines).collect()] == [2]
+    assert [r["line_no"] for r in drop_headers(lines).collect()] == [2]
 
 
 def test_parse_record_lines_types_and_keeps_text(spark):

@@ -57,7 +57,7 @@ def test_department_means_equal_batch(spark, work, whole):
     landing = land(spark, f"{work}/landing", DELIVERIES)
     streamed = jobs.department_means(spark, landing, f"{work}/job", state_partitions=2)
     batch = descriptive.mean_by_department(whole)
-    counts = whole.transform(lambda d: descriptive.valid_readings(d)).groupBy("department").count()
+    counts = whole.transform(lambda d: descriptive.drop_invalid(d)).groupBy("department").count()
     expected = batch.join(counts, "department").select(
         "department", F.col("count").alias("n"), "mean_vertical", "mean_ns", "mean_ew")
     assert rows(streamed) == rows(expected)

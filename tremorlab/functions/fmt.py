@@ -12,7 +12,9 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +50,24 @@ def integer_text(c: Column | str) -> Column:
     """A count printed as a plain integer."""
     x = F.col(c) if isinstance(c, str) else c
     return x.cast("long").cast("string")
+
+
+def format_report(df: DataFrame, decimals: Mapping[str, int], sentinels: Mapping[str, str] | None = None,
+                  integers: Sequence[str] = (), name: str = "line") -> DataFrame:
+    """Add ``name``: the row's cells as report text, joined by tabs, in column order.
+
+    Columns in ``decimals`` print with that many places (NULL as its sentinel),
+    ``integers`` as plain integers, anything else as text. The original
+    columns stay, so a report can still be ordered by their values.
+    """
+    sentinels = dict(sentinels or {})
+    cells = []
+    for c in df.columns:
+        if c in decimals:
+            cell = fixed_text(c, decimals[c], sentinels.get(c))
+        elif c in integers:
+            cell = integer_text(c)
+        else:
+            cell = F.col(c).cast("string")
+        cells.append(F.coalesce(cell, F.lit(sentinels.get(c, ""))))
+    return df.withColumn(name, F.concat_ws("\t", *cells))

@@ -56,7 +56,7 @@ def gradient_exprs(p: Column, weight: Column | None = None) -> list[Column]:
     ]
 
 
-def gradient_at(compact: DataFrame, beta: Sequence[float], scale: float = 1.0) -> tuple[float, float, float]:
+def logistic_gradient(compact: DataFrame, beta: Sequence[float], scale: float = 1.0) -> tuple[float, float, float]:
     """The summed gradient (times ``scale``) at one coefficient vector; one row reaches the driver."""
     b = [F.lit(float(v)) for v in beta]
     p = logistic(linear_score(*b))
@@ -64,7 +64,7 @@ def gradient_at(compact: DataFrame, beta: Sequence[float], scale: float = 1.0) -
     return (row["grad0"] * scale, row["grad1"] * scale, row["grad2"] * scale)
 
 
-def descent(spark: SparkSession, compact: DataFrame, iterations: int = 20, learning_rate: float = 0.05,
+def logistic_descent(spark: SparkSession, compact: DataFrame, iterations: int = 20, learning_rate: float = 0.05,
             start: Sequence[float] = (0.0, 0.0, 0.0), first_iteration: int = 1, average: bool = False) -> DataFrame:
     """Full-batch gradient descent β ← β − rate·g, one history row per step.
 
@@ -79,7 +79,7 @@ def descent(spark: SparkSession, compact: DataFrame, iterations: int = 20, learn
     beta = [float(v) for v in start]
     rows = []
     for step in range(first_iteration, iterations + 1):
-        g = gradient_at(compact, beta, scale)
+        g = logistic_gradient(compact, beta, scale)
         beta = [b - learning_rate * gi for b, gi in zip(beta, g)]
         rows.append((step, g[0], g[1], g[2], beta[0], beta[1], beta[2]))
     return spark.createDataFrame(rows, HISTORY_SCHEMA)

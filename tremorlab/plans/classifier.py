@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tremorlab.functions.peaks import above
 from tremorlab.operators.sizing import materialize
-from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, valid_readings, with_peaks
+from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 
 POSITION_FEATURES = ("station_lat", "station_lon")
 DATE_FEATURES = ("year", "month", "day_of_year", "hour")
@@ -30,7 +30,7 @@ CLIP = 1e-15
 
 def classifier_rows(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Rows with finite position and horizontals, the label, and date features (-1 where the date is invalid)."""
-    rows = with_peaks(valid_readings(records, department=False, measures=HORIZONTAL, positions=True))
+    rows = with_peaks(drop_invalid(records, department=False, measures=HORIZONTAL, positions=True))
     day = F.try_to_date("event_date", "yyyyMMdd")
     hour = F.substring("event_time", 1, 2).try_cast("int")
     return rows.select(

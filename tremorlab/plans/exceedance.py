@@ -17,7 +17,7 @@ from tremorlab.operators.moments import (
     with_return_period,
 )
 from tremorlab.operators.sizing import broadcast_if_small
-from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, valid_readings, with_peaks
+from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 from tremorlab.sources.stages import read_stage, write_stage
 
 RANKING_COLUMNS = ("department", "exceedances", "n_years", "n_readings", "annual_rate", "return_period")
@@ -32,7 +32,7 @@ YEAR_STAGE_SCHEMA = T.StructType([
 
 def exceedance_rows(records: DataFrame) -> DataFrame:
     """Rows the ranking counts: trimmed department, date of at least 8 characters, finite horizontals."""
-    rows = with_peaks(valid_readings(records, measures=HORIZONTAL, date="min8"))
+    rows = with_peaks(drop_invalid(records, measures=HORIZONTAL, date="min8"))
     return rows.withColumn("year", F.substring("event_date", 1, 4))
 
 
@@ -103,7 +103,7 @@ def exceedance_threshold_sweep(records: DataFrame,
 
 def label_rule_comparison(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per department: signed-peak exceedances against absolute-peak hazard labels."""
-    rows = with_peaks(valid_readings(records, measures=HORIZONTAL))
+    rows = with_peaks(drop_invalid(records, measures=HORIZONTAL))
     e = at_least("h", threshold)
     z = above("a", threshold)
     agg = rows.groupBy("department").agg(
@@ -151,7 +151,7 @@ def strongest_readings_by_department(records: DataFrame, k: int = 5) -> DataFram
     department and partition move.
     """
     raw = records.withColumn("_raw_department", F.col("department"))
-    rows = with_peaks(valid_readings(raw, measures=HORIZONTAL))
+    rows = with_peaks(drop_invalid(raw, measures=HORIZONTAL))
     order = [F.desc("a"), F.asc("record_id"), F.asc("ingest_ts"), F.asc("_raw_department")]
     order += [F.asc(c) for c in records.columns if c not in ("record_id", "ingest_ts", "department")]
     w = Window.partitionBy("department").orderBy(*order)

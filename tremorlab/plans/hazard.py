@@ -18,7 +18,7 @@ from tremorlab.functions.text import finite
 from tremorlab.operators.logistic import (
     HISTORY_SCHEMA,
     compact_training_set,
-    descent,
+    logistic_descent,
     grouped_auc,
     descent_by_group,
     gradient_exprs,
@@ -26,7 +26,7 @@ from tremorlab.operators.logistic import (
     newton_optimum,
     standardize,
 )
-from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, valid_readings, with_peaks
+from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 from tremorlab.sources.models import latest_coefficients, read_history, write_history
 
 ITERATIONS = 20
@@ -36,7 +36,7 @@ CLIP = 1e-15
 
 def training_rows(records: DataFrame, threshold: float = THRESHOLD, department: bool = False) -> DataFrame:
     """Rows with finite position and horizontals, with the 0/1 hazard label."""
-    rows = with_peaks(valid_readings(records, department=department, measures=HORIZONTAL, positions=True))
+    rows = with_peaks(drop_invalid(records, department=department, measures=HORIZONTAL, positions=True))
     return rows.withColumn("label", above("a", threshold))
 
 
@@ -50,7 +50,7 @@ def hazard_model(spark: SparkSession, records: DataFrame, history_path: str | No
                  threshold: float = THRESHOLD, iterations: int = ITERATIONS,
                  learning_rate: float = LEARNING_RATE) -> DataFrame:
     """Twenty full-batch steps from β = 0; the history is saved (replacing an earlier run) and returned."""
-    history = descent(spark, compact_rows(records, threshold), iterations, learning_rate)
+    history = logistic_descent(spark, compact_rows(records, threshold), iterations, learning_rate)
     if history_path is None:
         return history
     write_history(history, history_path)
@@ -71,7 +71,7 @@ def hazard_model_resume(spark: SparkSession, records: DataFrame, coefs: DataFram
     if last is None:
         raise ValueError(f"no saved coefficients for run {model_id!r}")
     rate = last["learning_rate"]
-    new = descent(spark, compact_rows(records, threshold), iterations, rate,
+    new = logistic_descent(spark, compact_rows(records, threshold), iterations, rate,
                   (last["beta0"], last["beta1"], last["beta2"]), first_iteration=last["iteration"] + 1)
     fields = [f.name for f in coefs.schema.fields if f.name not in ("model_id", "iteration", "saved_at")]
     kept = run.groupBy("model_id", "iteration").agg(F.max(F.struct("saved_at", *fields)).alias("_s"))
@@ -103,7 +103,7 @@ def hazard_model_averaged(spark: SparkSession, records: DataFrame, threshold: fl
                           iterations: int = ITERATIONS, learning_rate: float = LEARNING_RATE) -> DataFrame:
     """Descent with the mean gradient on standardized coordinates (the standardized scale is reported)."""
     scaled, _ = standardize(compact_rows(records, threshold))
-    return descent(spark, scaled, iterations, learning_rate, average=True).orderBy("iteration")
+    return logistic_descent(spark, scaled, iterations, learning_rate, average=True).orderBy("iteration")
 
 
 def hazard_logistic_optimum(spark: SparkSession, records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorlab.functions.peaks import year_of
 from tremorlab.operators.moments import regression_moments as moment_sums
 from tremorlab.operators.regression import grouped_ols
-from tremorlab.plans.readings import valid_readings
+from tremorlab.plans.readings import drop_invalid
 
 OLS_COLUMNS = ("group_key", "beta0", "beta1", "beta2", "r2", "n")
 
@@ -27,24 +27,24 @@ def ols_fit(rows: DataFrame, mode: str = "GLOBAL") -> DataFrame:
 
 def ols_global(records: DataFrame) -> DataFrame:
     """One fit over every reading with three finite peaks, keyed ALL."""
-    return ols_fit(valid_readings(records, department=False), "GLOBAL")
+    return ols_fit(drop_invalid(records, department=False), "GLOBAL")
 
 
 def ols_by_department(records: DataFrame) -> DataFrame:
     """One fit per trimmed department."""
-    return ols_fit(valid_readings(records), "DEPT")
+    return ols_fit(drop_invalid(records), "DEPT")
 
 
 def ols_by_department_year(records: DataFrame) -> DataFrame:
     """One fit per department and event year (first four date characters, digits)."""
-    rows = valid_readings(records, date="year4").withColumn("year", year_of("event_date"))
+    rows = drop_invalid(records, date="year4").withColumn("year", year_of("event_date"))
     fit = grouped_ols(rows, ["department", "year"], "acc_vertical", "acc_ns", "acc_ew")
     return fit.select("department", "year", "beta0", "beta1", "beta2", "r2", "n").orderBy("department", "year")
 
 
 def regression_moments(records: DataFrame) -> DataFrame:
     """n and the nine mergeable sums per department (y = vertical, x1 = north-south, x2 = east-west)."""
-    rows = valid_readings(records)
+    rows = drop_invalid(records)
     return moment_sums(rows, ["department"], "acc_vertical", "acc_ns", "acc_ew").orderBy("department")
 
 
@@ -53,7 +53,7 @@ def ols_residuals(records: DataFrame) -> DataFrame:
 
     The fit is one aggregate row; its four numbers are applied as literals.
     """
-    rows = valid_readings(records, department=False)
+    rows = drop_invalid(records, department=False)
     fit = grouped_ols(rows.withColumn("_k", F.lit(1)), ["_k"], "acc_vertical", "acc_ns", "acc_ew").first()
     b0 = fit["beta0"] if fit else None
     b1 = fit["beta1"] if fit else None

@@ -10,12 +10,12 @@ from tremorlab.operators.moments import mean_period_rate, with_period_rate
 from tremorlab.operators.order_stats import select_by_rank
 from tremorlab.operators.periods import grouped_rounded_mean, with_period_index
 from tremorlab.operators.regression import grouped_trend
-from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, valid_readings, with_peaks
+from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 
 
 def department_year_profile(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per department and year: n, mean, exact upper median, population deviation, max, exceedances, rate."""
-    rows = with_peaks(valid_readings(records, measures=HORIZONTAL, date="min8_year4")).withColumn(
+    rows = with_peaks(drop_invalid(records, measures=HORIZONTAL, date="min8_year4")).withColumn(
         "year", year_of("event_date")
     )
     keys = ["department", "year"]
@@ -36,7 +36,7 @@ def department_year_profile(records: DataFrame, threshold: float = THRESHOLD) ->
 
 def department_profile(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per department: counts, central values, mean yearly exceedance rate and monthly trend."""
-    rows = with_peaks(valid_readings(records, measures=HORIZONTAL, date="min8_month6")).withColumns({
+    rows = with_peaks(drop_invalid(records, measures=HORIZONTAL, date="min8_month6")).withColumns({
         "year": F.substring("event_date", 1, 4),
         "year_month": year_month_of("event_date"),
         "_e": at_least("h", threshold),

@@ -13,10 +13,11 @@ from tremorlab.sources.lines import (
     ANALYSES,
     CUTOFF_HEADER,
     RULES,
-    considered,
+    drop_headers,
     failure_reason,
     parse_lines,
-    with_fields,
+    parse_fields,
+    rejected_rows,
 )
 
 
@@ -27,10 +28,10 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, analysis: str = "mean") -> DataFrame:
     """Quarantine: considered lines one analysis would skip, with the first failing reason and raw text."""
-    split = with_fields(considered(lines, (CUTOFF_HEADER,)))
-    reason = failure_reason(RULES[analysis])
-    out = split.select("file_name", "line_no", F.lit(analysis).alias("analysis"), reason.alias("reason"), "line")
-    return out.where(F.col("reason").isNotNull()).orderBy("file_name", "line_no")
+    split = parse_fields(drop_headers(lines, (CUTOFF_HEADER,)))
+    out = rejected_rows(split, analysis).select(
+        "file_name", "line_no", F.lit(analysis).alias("analysis"), "reason", "line")
+    return out.orderBy("file_name", "line_no")
 
 
 def line_outcomes(lines: DataFrame, analyses: Sequence[str] = ANALYSES) -> DataFrame:
@@ -38,7 +39,7 @@ def line_outcomes(lines: DataFrame, analyses: Sequence[str] = ANALYSES) -> DataF
 
     One pass over the lines; outcomes are generated as an array, one element per analysis.
     """
-    split = with_fields(considered(lines, (CUTOFF_HEADER,)))
+    split = parse_fields(drop_headers(lines, (CUTOFF_HEADER,)))
     outcomes = F.array(*[
         F.struct(F.lit(a).alias("analysis"), F.coalesce(failure_reason(RULES[a]), F.lit("kept")).alias("outcome"))
         for a in analyses

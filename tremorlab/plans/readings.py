@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlab.functions.peaks import abs_peak, signed_peak
+from tremorlab.functions.peaks import with_absolute_peak, with_horizontal_peak
 from tremorlab.functions.text import ascii_trim, finite
 from tremorlab.sources.lines import date_ok
 
@@ -25,7 +25,7 @@ POSITION = ("station_lat", "station_lon")
 THRESHOLD = 0.2
 
 
-def valid_readings(records: DataFrame, department: bool = True, measures: Sequence[str] = ALL_MEASURES,
+def drop_invalid(records: DataFrame, department: bool = True, measures: Sequence[str] = ALL_MEASURES,
                    date: str | None = None, positions: bool = False) -> DataFrame:
     """Rows that pass one analysis' tests, with ``department`` replaced by its trimmed text."""
     ok = F.lit(True)
@@ -46,4 +46,14 @@ def valid_readings(records: DataFrame, department: bool = True, measures: Sequen
 
 def with_peaks(df: DataFrame) -> DataFrame:
     """Add the signed horizontal peak ``h`` and the absolute peak ``a``."""
-    return df.withColumn("h", signed_peak()).withColumn("a", abs_peak())
+    return with_absolute_peak(with_horizontal_peak(df, name="h"), name="a")
+
+
+def filter_department(df: DataFrame, name: str) -> DataFrame:
+    """Rows whose (already trimmed) department equals ``name`` trimmed, ignoring letter case."""
+    return df.where(F.upper(F.col("department")) == F.upper(ascii_trim(F.lit(name))))
+
+
+def order_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending key order, the order of every per-group report."""
+    return df.orderBy(*keys)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremorlab.functions.fmt import fixed_text, integer_text
+from tremorlab.functions.fmt import format_report
 from tremorlab.functions.peaks import abs_peak, above, at_least, signed_peak, year_month_of, year_of
 from tremorlab.functions.text import ascii_trim
-from tremorlab.operators.logistic import compact_training_set, descent
+from tremorlab.operators.logistic import compact_training_set, logistic_descent
 from tremorlab.operators.moments import exceedance_counts, grouped_mean, grouped_stddev
 from tremorlab.operators.order_stats import grouped_upper_median
 from tremorlab.operators.periods import grouped_rounded_mean
@@ -46,15 +46,17 @@ from tremorlab.sources.lines import (
     FIELD_COUNT,
     RULES,
     VERTICAL_HEADER,
-    considered,
+    drop_headers,
     date_ok,
     failure_reason,
     read_csv_folder,
+    rejected_rows,
+    require_valid,
     valid_lines,
-    with_fields,
+    parse_fields,
 )
 from tremorlab.sources.models import write_history
-from tremorlab.sources.reports import report_lines, write_lines
+from tremorlab.sources.reports import write_report
 from tremorlab.sources.stages import read_stage, write_stage
 from tremorlab.sources.tables import LINES_SCHEMA
 
@@ -82,8 +84,7 @@ def read_delivered(spark: SparkSession, path: str, fmt: str = "text") -> DataFra
     return spark.read.schema(LINES_SCHEMA).parquet(path).select("file_name", "line_no", "line")
 
 
-def _six(c: str) -> F.Column:
-    return fixed_text(c, 6)
+SIX = 6
 
 
 # ---------------------------------------------------------------- descriptive reports
@@ -92,8 +93,8 @@ def department_mean_report(spark: SparkSession, input_path: str, output_path: st
     """Mean of the three peaks per department text; returns the report table."""
     rows = valid_lines(read_delivered(spark, input_path, fmt), "mean", (CUTOFF_HEADER,))
     result = grouped_mean(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], MEAN_NAMES)
-    write_lines(report_lines(spark, result, MEAN_HEADER, [F.col("department"), *map(_six, MEAN_NAMES)],
-                             [F.col("department")]), output_path)
+    write_report(spark, format_report(result, dict.fromkeys(MEAN_NAMES, SIX)), output_path, MEAN_HEADER,
+                 [F.col("department")])
     return result.orderBy("department")
 
 
@@ -101,8 +102,8 @@ def department_stddev_report(spark: SparkSession, input_path: str, output_path:
     """Population deviation of the three peaks per department text; returns the report table."""
     rows = valid_lines(read_delivered(spark, input_path, fmt), "stddev", (CUTOFF_HEADER,))
     result = grouped_stddev(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], STDDEV_NAMES)
-    write_lines(report_lines(spark, result, STDDEV_HEADER, [F.col("department"), *map(_six, STDDEV_NAMES)],
-                             [F.col("department")]), output_path)
+    write_report(spark, format_report(result, dict.fromkeys(STDDEV_NAMES, SIX)), output_path, STDDEV_HEADER,
+                 [F.col("department")])
     return result.orderBy("department")
 
 
@@ -113,7 +114,7 @@ def yearly_median_report(spark: SparkSession, input_path: str, output_path: str,
     Strict mode fails the job, naming the line, when a line of the department is
     invalid or any considered line has fewer than 3 fields; nothing is written.
     """
-    split = with_fields(considered(read_delivered(spark, input_path, fmt), (CUTOFF_HEADER,)))
+    split = parse_fields(drop_headers(read_delivered(spark, input_path, fmt), (CUTOFF_HEADER,)))
     belongs = F.upper(F.coalesce(F.col("department"), F.lit(""))) == F.upper(ascii_trim(F.lit(dept)))
     valid = (
         (F.col("n_fields") >= FIELD_COUNT)
@@ -121,16 +122,14 @@ def yearly_median_report(spark: SparkSession, input_path: str, output_path: str,
         & F.col("acc_vertical").isNotNull() & F.col("acc_ns").isNotNull() & F.col("acc_ew").isNotNull()
     )
     if strict:
-        bad = (F.col("n_fields") < 3) | (belongs & ~valid)
-        message = F.concat(F.lit("invalid delivered line: "), F.col("line"))
-        split = split.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+        split = require_valid(split, (F.col("n_fields") < 3) | (belongs & ~valid))
     rows = split.where(belongs & valid).withColumn("year", year_of("event_date"))
     med = grouped_upper_median(rows, ["year"], ["acc_vertical", "acc_ns", "acc_ew"], MEDIAN_NAMES)
     # Saved before anything is written, so a strict failure leaves no output.
     result = materialize(med.select("year", *MEDIAN_NAMES))
     head = dept.strip("".join(chr(c) for c in range(0x21))).upper()
-    write_lines(report_lines(spark, result, (head, *MEDIAN_VALUE_HEADER),
-                             [F.col("year").cast("string"), *map(_six, MEDIAN_NAMES)], [F.col("year")]), output_path)
+    write_report(spark, format_report(result, dict.fromkeys(MEDIAN_NAMES, SIX)), output_path,
+                 (head, *MEDIAN_VALUE_HEADER), [F.col("year")])
     return result.orderBy("year")
 
 
@@ -141,15 +140,10 @@ def _exceedance_line_rows(lines: DataFrame) -> DataFrame:
     return rows.withColumn("year", F.substring("event_date", 1, 4)).withColumn("h", signed_peak())
 
 
-def ranking_cells() -> list[F.Column]:
-    return [
-        F.col("department"),
-        integer_text("exceedances"),
-        integer_text("n_years"),
-        integer_text("n_readings"),
-        fixed_text("annual_rate", 6),
-        fixed_text("return_period", 3, null_text="INF"),
-    ]
+def ranking_text(ranking: DataFrame) -> DataFrame:
+    """The ranking with its report line: integers plain, rate with 6 decimals, return period with 3 or INF."""
+    return format_report(ranking, {"annual_rate": 6, "return_period": 3}, {"return_period": "INF"},
+                         integers=("exceedances", "n_years", "n_readings"))
 
 
 def ranking_order() -> list[F.Column]:
@@ -171,18 +165,13 @@ def exceedance_ranking_report(spark: SparkSession, input_path: str, output_path:
                 values=[F.col("annual_rate"), F.col("n_years"), F.col("exceedances"), F.col("n_readings")])
     summary = read_stage(spark, f"{output_path}/rates", RATE_STAGE_SCHEMA, fmt="text")
     result = finish_ranking(summary)
-    write_lines(report_lines(spark, result, RANKING_HEADER, ranking_cells(), ranking_order()),
-                f"{output_path}/report")
+    write_report(spark, ranking_text(result), f"{output_path}/report", RANKING_HEADER, ranking_order())
     return result
 
 
 def exceedance_report_text(spark: SparkSession, ranking: DataFrame, output_path: str | None = None) -> DataFrame:
     """The exact lines of the exceedance ranking report; written as one file when a path is given."""
-    lines = report_lines(spark, ranking, RANKING_HEADER, ranking_cells(), ranking_order())
-    if output_path is None:
-        return lines.orderBy("line_no")
-    write_lines(lines, output_path)
-    return lines.orderBy("line_no")
+    return write_report(spark, ranking_text(ranking), output_path, RANKING_HEADER, ranking_order())
 
 
 # ---------------------------------------------------------------- trend ranking report
@@ -199,20 +188,18 @@ def trend_ranking_report(spark: SparkSession, input_path: str, output_path: str,
     write_stage(fit, f"{output_path}/fits", fmt="text", key="department",
                 values=[*six, F.col("n_months"), F.format_string("%.6f", F.col("mean_monthly"))])
     result = order_by_slope(materialize(fit))
-    cells = [F.col("department"), _six("annual_slope"), _six("r2"), integer_text("n_months"), _six("mean_monthly")]
+    text = format_report(result, {"annual_slope": SIX, "r2": SIX, "mean_monthly": SIX}, integers=("n_months",))
     order = [F.round("annual_slope", 6).desc(), F.asc("department")]
-    write_lines(report_lines(spark, result, TREND_HEADER, cells, order), f"{output_path}/report")
+    write_report(spark, text, f"{output_path}/report", TREND_HEADER, order)
     return result
 
 
 # ---------------------------------------------------------------- least-squares reports
 
-def ols_cells() -> list[F.Column]:
-    return [
-        F.col("group_key"),
-        *[fixed_text(c, 6, null_text="NA") for c in ("beta0", "beta1", "beta2", "r2")],
-        integer_text("n"),
-    ]
+def ols_text(fit: DataFrame) -> DataFrame:
+    """A least-squares table with its report line: 6 decimals, NA for NULL, n as a plain integer."""
+    names = ("beta0", "beta1", "beta2", "r2")
+    return format_report(fit, dict.fromkeys(names, SIX), dict.fromkeys(names, "NA"), integers=("n",))
 
 
 def ols_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "GLOBAL",
@@ -221,16 +208,13 @@ def ols_report(spark: SparkSession, input_path: str, output_path: str, mode: str
     analysis = "ols_department" if mode.upper() == "DEPT" else "ols_global"
     rows = valid_lines(read_delivered(spark, input_path, fmt), analysis, (VERTICAL_HEADER, CUTOFF_HEADER))
     result = materialize(ols_fit(rows, mode))
-    write_lines(report_lines(spark, result, OLS_HEADER, ols_cells(), [F.col("group_key")]), output_path)
+    write_report(spark, ols_text(result), output_path, OLS_HEADER, [F.col("group_key")])
     return result.orderBy("group_key")
 
 
 def ols_report_text(spark: SparkSession, fit: DataFrame, output_path: str | None = None) -> DataFrame:
     """The exact lines of a least-squares report; written as one file when a path is given."""
-    lines = report_lines(spark, fit, OLS_HEADER, ols_cells(), [F.col("group_key")])
-    if output_path is not None:
-        write_lines(lines, output_path)
-    return lines.orderBy("line_no")
+    return write_report(spark, ols_text(fit), output_path, OLS_HEADER, [F.col("group_key")])
 
 
 # ---------------------------------------------------------------- hazard model report
@@ -244,15 +228,12 @@ def hazard_model_report(spark: SparkSession, input_path: str, output_path: str,
     Valid lines are compacted and saved once, then reused by every step.
     """
     lines = read_delivered(spark, input_path, fmt)
-    split = with_fields(considered(lines, (CUTOFF_HEADER,)))
-    reason = failure_reason(RULES["hazard"])
-    split.where(reason.isNotNull()).select(
-        "file_name", "line_no", reason.alias("reason"), "line"
-    ).write.mode("errorifexists").parquet(f"{output_path}/rejected")
-    rows = split.where(reason.isNull())
+    split = parse_fields(drop_headers(lines, (CUTOFF_HEADER,)))
+    rejected_rows(split, "hazard").write.mode("errorifexists").parquet(f"{output_path}/rejected")
+    rows = split.where(failure_reason(RULES["hazard"]).isNull())
     rows = rows.withColumn("label", above(abs_peak(), threshold))
     compact = compact_training_set(rows, "station_lat", "station_lon", "label")
-    history = descent(spark, compact, iterations, learning_rate)
+    history = logistic_descent(spark, compact, iterations, learning_rate)
     write_history(history, f"{output_path}/history")
     saved = spark.read.parquet(f"{output_path}/history")
     saved.orderBy(F.desc("iteration")).limit(1).select("iteration", "beta0", "beta1", "beta2").write.mode(

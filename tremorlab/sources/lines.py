@@ -74,7 +74,7 @@ def numbered_lines(files: DataFrame, path_col: str = "file_path", text_col: str
     )
 
 
-def considered(lines: DataFrame, markers: Sequence[str] = (CUTOFF_HEADER,), line_col: str = "line") -> DataFrame:
+def drop_headers(lines: DataFrame, markers: Sequence[str] = (CUTOFF_HEADER,), line_col: str = "line") -> DataFrame:
     """Drop blank lines and lines that contain any header marker."""
     keep = ascii_trim(F.col(line_col)) != F.lit("")
     for m in markers:
@@ -86,26 +86,35 @@ TEXT_FIELDS = {"department": DEPARTMENT, "event_date": EVENT_DATE, "station_code
 NUMBER_FIELDS = {"station_lat": LAT, "station_lon": LON, "acc_vertical": VERTICAL, "acc_ns": NS, "acc_ew": EW}
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``n_fields`` and the typed fields the analyses read, each split, trimmed and parsed once.
+def project_fields(split: DataFrame, text: dict[str, int], numbers: dict[str, int],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Pick fields of comma-split pieces ``_f`` by 0-based position: trimmed text, or finite doubles.
 
-    Text fields (department, event_date, station_code) are trimmed text, NULL
-    when the line is too short; number fields are finite doubles or NULL.
+    A field beyond the end of a short line is NULL. Each field is trimmed once
+    and each number parsed once.
     """
-    split = lines.withColumn("_f", F.split(F.col(line_col), ",", -1))
-    base = [c for c in lines.columns]
     trimmed = split.select(
-        *base,
+        *keep,
         F.size("_f").cast("int").alias("n_fields"),
-        *[field(i).alias(name) for name, i in TEXT_FIELDS.items()],
-        *[field(i).alias(f"_t_{name}") for name, i in NUMBER_FIELDS.items()],
+        *[field(i).alias(name) for name, i in text.items()],
+        *[field(i).alias(f"_t_{name}") for name, i in numbers.items()],
     )
     return trimmed.select(
-        *base, "n_fields", *TEXT_FIELDS,
-        *[parse_decimal(F.col(f"_t_{name}")).alias(name) for name in NUMBER_FIELDS],
+        *keep, "n_fields", *text,
+        *[parse_decimal(F.col(f"_t_{name}")).alias(name) for name in numbers],
     )
 
 
+def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``n_fields`` and the typed fields the analyses read, each split, trimmed and parsed once.
+
+    Text fields (department, event_date, station_code) are trimmed text, NULL
+    when the line is too short; number fields are finite doubles or NULL.
+    """
+    split = lines.withColumn("_f", F.split(F.col(line_col), ",", -1))
+    return project_fields(split, TEXT_FIELDS, NUMBER_FIELDS, keep=lines.columns)
+
+
 def field(i: int) -> Column:
     """Trimmed text of field ``i`` (0-based) of the split pieces ``_f``, NULL when the line is shorter."""
     return ascii_trim(F.try_element_at(F.col("_f"), F.lit(i + 1)))
@@ -113,7 +122,7 @@ def field(i: int) -> Column:
 
 def parse_lines(lines: DataFrame, markers: Sequence[str] = (CUTOFF_HEADER,)) -> DataFrame:
     """Considered lines as typed readings, keeping file name and line number."""
-    typed = with_fields(considered(lines, markers))
+    typed = parse_fields(drop_headers(lines, markers))
     return typed.select(*[F.col(f.name).cast(f.dataType) for f in PARSED_SCHEMA.fields])
 
 
@@ -169,5 +178,22 @@ def failure_reason(rule: LineRule) -> Column:
 
 def valid_lines(lines: DataFrame, analysis: str, markers: Sequence[str] = (CUTOFF_HEADER,)) -> DataFrame:
     """Typed considered lines that meet one analysis' needs."""
-    split = with_fields(considered(lines, markers))
+    split = parse_fields(drop_headers(lines, markers))
     return split.where(failure_reason(RULES[analysis]).isNull())
+
+
+def require_valid(split: DataFrame, bad: Column, line_col: str = "line") -> DataFrame:
+    """Strict validation: evaluating a row for which ``bad`` holds fails the job, naming the line."""
+    message = F.concat(F.lit("invalid delivered line: "), F.col(line_col))
+    return split.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def rejected_rows(split: DataFrame, analysis: str) -> DataFrame:
+    """Split lines that fail one analysis' needs, with their first failing reason and raw text."""
+    reason = failure_reason(RULES[analysis])
+    return split.select("file_name", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+
+
+def read_readings(spark: SparkSession, path: str, markers: Sequence[str] = (CUTOFF_HEADER,)) -> DataFrame:
+    """Scan a delivered comma-separated file or folder into typed readings by field position."""
+    return parse_lines(read_csv_folder(spark, path), markers)

@@ -35,3 +35,15 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def read_lines_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back as text lines."""
     return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
+
+
+def write_report(spark: SparkSession, formatted: DataFrame, path: str | None, header: Sequence[str],
+                 order: Sequence[Column]) -> DataFrame:
+    """Number the ``line`` column of a formatted report under one header line and write it as one file.
+
+    Returns the numbered lines; with ``path`` None nothing is written.
+    """
+    lines = report_lines(spark, formatted, header, [F.col("line")], order)
+    if path is not None:
+        write_lines(lines, path)
+    return lines.orderBy("line_no")
