@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlab.functions.peaks import at_least, year_month_of, year_of
 from tremorlab.operators.moments import mean_period_rate, with_period_rate
 from tremorlab.operators.order_stats import select_by_rank
-from tremorlab.operators.periods import grouped_rounded_mean, with_period_index
+from tremorlab.operators.periods import exact_sum, rounded_mean, with_period_index
 from tremorlab.operators.regression import grouped_trend
 from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 
@@ -35,29 +35,54 @@ def department_year_profile(records: DataFrame, threshold: float = THRESHOLD) ->
 
 
 def department_profile(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per department: counts, central values, mean yearly exceedance rate and monthly trend."""
+    """One row per department: counts, central values, mean yearly exceedance rate and monthly trend.
+
+    Everything but the median is one unbranched chain over one aggregate per
+    department and month (count, mean, population variance, exceedances, exact
+    sum), so the readings are scanned once for it. Windows over those few rows
+    per department give the department mean, each year's exceedance fraction
+    and month count, and the observed-month index; one final aggregate per
+    department then merges the monthly moments (Σ n·var + Σ n·(mean_m −
+    mean)², exact for equal values), averages the yearly fractions (each month
+    weighs 1 / months in its year) and fits the trend of the rounded monthly
+    means. The exact median is a separate order statistic.
+    """
     rows = with_peaks(drop_invalid(records, measures=HORIZONTAL, date="min8_month6")).withColumns({
-        "year": F.substring("event_date", 1, 4),
         "year_month": year_month_of("event_date"),
         "_e": at_least("h", threshold),
     })
-    stats = rows.groupBy("department").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("h").alias("mean_h"),
-        F.stddev_pop("h").alias("stddev_h"),
+    monthly = rows.groupBy("department", "year_month").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("h").alias("_mean"),
+        F.var_pop("h").alias("_var"),
+        F.sum("_e").cast("long").alias("_e"),
+        exact_sum("h").alias("_t"),
+    )
+    dept = Window.partitionBy("department")
+    year = Window.partitionBy("department", F.floor(F.col("year_month") / 100))
+    in_order = Window.partitionBy("department").orderBy("year_month")
+    months = monthly.select(
+        "department", "_n", "_var", "_e", "_mean",
+        (F.col("_mean") - F.sum(F.col("_n") * F.col("_mean")).over(dept) / F.sum("_n").over(dept)).alias("_dev"),
+        (F.sum("_e").over(year) / F.sum("_n").over(year)).alias("_year_rate"),
+        (F.lit(1.0) / F.count(F.lit(1)).over(year)).alias("_year_share"),
+        (F.row_number().over(in_order) - 1).alias("_x"),
+        rounded_mean("_t", "_n").alias("_y"),
+    )
+    stats = months.groupBy("department").agg(
+        F.sum("_n").alias("n"),
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("mean_h"),
+        F.sqrt((F.sum(F.col("_n") * F.col("_var")) + F.sum(F.col("_n") * F.col("_dev") * F.col("_dev")))
+               / F.sum("_n")).alias("stddev_h"),
         F.sum("_e").cast("long").alias("exceedances"),
+        (F.sum(F.col("_year_rate") * F.col("_year_share")) / F.sum("_year_share")).alias("annual_rate"),
+        F.regr_slope("_y", "_x").alias("_slope"),
+        F.count(F.lit(1)).alias("_months"),
     )
     median = select_by_rank(rows, ["department"], "h", out="median_h", count_name="_m").drop("_m")
-    yearly = rows.groupBy("department", "year").agg(
-        F.sum("_e").cast("long").alias("exceedances"), F.count(F.lit(1)).alias("n_readings")
-    )
-    rate = mean_period_rate(with_period_rate(yearly), ["department"]).select("department", "annual_rate")
-    monthly = grouped_rounded_mean(rows, ["department", "year_month"], "h", "mean_h")
-    trend = grouped_trend(with_period_index(monthly, ["department"], "year_month"), ["department"],
-                          "period_index", "mean_h").select("department", "annual_slope")
-    out = stats.join(median, "department").join(rate, "department").join(trend, "department", "left")
-    return out.select(
-        "department", "n", "mean_h", "median_h", "stddev_h", "exceedances", "annual_rate", "annual_slope"
+    return stats.join(median, "department").select(
+        "department", "n", "mean_h", "median_h", "stddev_h", "exceedances", "annual_rate",
+        F.when(F.col("_months") >= 2, F.col("_slope") * F.lit(12.0)).alias("annual_slope"),
     ).orderBy("department")
 
 
