@@ -9,6 +9,8 @@ kept as the plain recurrence. ``hazard_model_averaged`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,24 +124,23 @@ def latest_model_coefs(coefs: DataFrame) -> DataFrame:
 
 # Saved runs scored per pass over the training rows; more runs take more passes.
 MODELS_PER_PASS = 50
-MAX_MODELS = 100_000
 
 
-def saved_runs(coefs: DataFrame) -> list:
-    """Latest coefficients of every run, as driver-side rows.
+def run_chunks(coefs: DataFrame, size: int = MODELS_PER_PASS) -> Iterator[list]:
+    """Latest coefficients of every run, in model_id order, ``size`` runs at a time.
 
-    A run history is metadata (one row per saved step); the number of runs is
-    checked before it is brought to the driver.
+    The runs are streamed to the driver one partition at a time, so it holds
+    at most a chunk and a partition of run rows, whatever the number of runs.
     """
-    latest = latest_coefficients(coefs)
-    runs = latest.limit(MAX_MODELS + 1).collect()
-    if len(runs) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} model runs; score them in groups")
-    return sorted(runs, key=lambda r: r["model_id"])
-
-
-def _chunks(runs: list) -> list[list]:
-    return [runs[i:i + MODELS_PER_PASS] for i in range(0, len(runs), MODELS_PER_PASS)] or [[]]
+    latest = latest_coefficients(coefs).orderBy("model_id")
+    chunk: list = []
+    for run in latest.toLocalIterator():
+        chunk.append(run)
+        if len(chunk) == size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
 
 
 def _run_scores(runs: list) -> Column:
@@ -156,23 +157,35 @@ def _run_scores(runs: list) -> Column:
 
 def logistic_gradient_at(spark: SparkSession, records: DataFrame, coefs: DataFrame,
                          threshold: float = THRESHOLD) -> DataFrame:
-    """Summed gradient of every run at its latest saved coefficients, with the row count."""
+    """Summed gradient of every run at its latest saved coefficients, with the row count.
+
+    Each chunk of runs is one aggregate over the compact training rows (three
+    sums per run); its single result row is spread into one row per run, and
+    the chunks are unioned, so no result passes through the driver.
+    """
     compact = compact_rows(records, threshold)
-    runs = saved_runs(coefs)
     schema = "model_id string, iteration int, grad0 double, grad1 double, grad2 double, n bigint"
     parts = []
-    for chunk in _chunks(runs):
-        if not chunk:
-            continue
+    for chunk in run_chunks(coefs):
         aggs = [F.coalesce(F.sum("w"), F.lit(0.0)).cast("long").alias("n")]
         for i, r in enumerate(chunk):
             z = linear_score(F.lit(float(r["beta0"])), F.lit(float(r["beta1"])), F.lit(float(r["beta2"])))
-            g = gradient_exprs(logistic(z))
-            aggs += [c.alias(f"_g{i}_{k}") for k, c in enumerate(g)]
-        row = compact.agg(*aggs).first()
-        for i, r in enumerate(chunk):
-            parts.append((r["model_id"], r["iteration"], row[f"_g{i}_0"], row[f"_g{i}_1"], row[f"_g{i}_2"], row["n"]))
-    return spark.createDataFrame(parts, schema).orderBy("model_id")
+            aggs += [c.alias(f"_g{i}_{k}") for k, c in enumerate(gradient_exprs(logistic(z)))]
+        per_run = F.explode(F.array(*[
+            F.struct(
+                F.lit(r["model_id"]).alias("model_id"),
+                F.lit(r["iteration"]).cast("int").alias("iteration"),
+                *[F.col(f"_g{i}_{k}").alias(f"grad{k}") for k in range(3)],
+            )
+            for i, r in enumerate(chunk)
+        ])).alias("_r")
+        parts.append(compact.agg(*aggs).select(per_run, "n").select("_r.*", "n"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy("model_id")
 
 
 def hazard_scores(records: DataFrame, coefs: DataFrame, model_id: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -203,11 +216,8 @@ def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: Data
     (``grouped_auc``), so no pairs of rows are formed.
     """
     compact = compact_rows(records, threshold)
-    runs = saved_runs(coefs)
     results = []
-    for chunk in _chunks(runs):
-        if not chunk:
-            continue
+    for chunk in run_chunks(coefs):
         scored = compact.select("w", "y", F.explode(_run_scores(chunk)).alias("_m")).select(
             "w", "y", "_m.model_id", logistic(F.col("_m.z")).alias("p")
         )
