@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlab.functions.text import first_chars_are_digits
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,13 +35,15 @@ def above(value: Column | str, threshold: float) -> Column:
 
 
 def year_of(date_text: Column | str) -> Column:
-    """Year as the integer of the first four characters of a yyyyMMdd text."""
-    return F.substring(_col(date_text), 1, 4).try_cast("int")
+    """Year as the integer of the first four characters of a yyyyMMdd text; NULL unless they are digits."""
+    d = _col(date_text)
+    return F.when(first_chars_are_digits(d, 4), F.substring(d, 1, 4).cast("int"))
 
 
 def year_month_of(date_text: Column | str) -> Column:
-    """yyyyMM as the integer of the first six characters of a yyyyMMdd text."""
-    return F.substring(_col(date_text), 1, 6).try_cast("int")
+    """yyyyMM as the integer of the first six characters of a yyyyMMdd text; NULL unless they are digits."""
+    d = _col(date_text)
+    return F.when(first_chars_are_digits(d, 6), F.substring(d, 1, 6).cast("int"))
 
 
 def logistic(z: Column) -> Column:
