@@ -152,3 +152,12 @@ def test_validation_counts_add_up(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     summary = quality.validation_summary(lines).groupBy("analysis").agg(F.sum("n_lines").alias("t")).collect()
     assert {r["t"] for r in summary} == {len(CASES)}
+
+
+def test_hazard_report_numbers_rejected_lines_when_files_are_read_whole(spark, scratch):
+    src = f"{scratch}/deliveries_hazard_numbered"
+    write_csv(src, "entrega.csv", [HEADER, VALID, variant(f9="x"), VALID])
+    out = f"{scratch}/hazard_report_numbered"
+    reports.hazard_model_report(spark, src, out, fmt="files")
+    rejected = [(r["file_name"], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{out}/rejected").collect()]
+    assert rejected == [("entrega.csv", 3, "number")]

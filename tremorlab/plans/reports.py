@@ -49,6 +49,7 @@ from tremorlab.sources.lines import (
     drop_headers,
     date_ok,
     failure_reason,
+    read_csv_files,
     read_csv_folder,
     rejected_rows,
     require_valid,
@@ -78,9 +79,15 @@ RATE_STAGE_SCHEMA = T.StructType([
 
 
 def read_delivered(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """Delivered lines from a folder of CSV files (``text``) or a Parquet line table (``table``)."""
+    """Delivered lines from a folder of CSV files or a Parquet line table (``table``).
+
+    ``text`` splits large files across tasks (line numbers unknown); ``files``
+    reads each file whole and numbers its lines.
+    """
     if fmt == "text":
         return read_csv_folder(spark, path)
+    if fmt == "files":
+        return read_csv_files(spark, path)
     return spark.read.schema(LINES_SCHEMA).parquet(path).select("file_name", "line_no", "line")
 
 

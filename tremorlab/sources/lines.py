@@ -56,6 +56,16 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder`` as (file_name, line_no, line), numbered from 1.
+
+    Each file is read whole, one task per file, which suits deliveries of a
+    few thousand lines; ``read_csv_folder`` splits large files instead.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return numbered_lines(files.select(F.col("_metadata.file_path").alias("file_path"), "value"))
+
+
 def numbered_lines(files: DataFrame, path_col: str = "file_path", text_col: str = "value") -> DataFrame:
     """Split whole-file texts into (file_name, line_no, line), line numbers from 1.
 
