@@ -13,12 +13,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tremorlab.functions.peaks import above, logistic
 from tremorlab.functions.text import finite
 from tremorlab.operators.logistic import (
-    HISTORY_SCHEMA,
     compact_training_set,
     logistic_descent,
     grouped_auc,
@@ -255,15 +253,6 @@ def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: Data
     ).orderBy("model_id")
 
 
-def write_final_coefficients(history: DataFrame, path: str) -> None:
-    """Save the coefficients after the last step as a one-row table."""
-    last = history.orderBy(F.col("iteration").desc()).limit(1).select("iteration", "beta0", "beta1", "beta2")
-    last.coalesce(1).write.mode("errorifexists").parquet(path)
-
-
-EMPTY_HISTORY = T.StructType(HISTORY_SCHEMA.fields)
-
-
 # Equivalent SQL (DuckDB, over views named accel_records and model_coefs). The descent is a
 # recursive query whose step joins the training rows and sums the gradient at the step's coefficients.
 

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def report_lines(spark: SparkSession, df: DataFrame, header: Sequence[str], cells: Sequence[Column],
@@ -32,11 +31,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
 
 
-def read_lines_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as text lines."""
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
-
-
 def write_report(spark: SparkSession, formatted: DataFrame, path: str | None, header: Sequence[str],
                  order: Sequence[Column]) -> DataFrame:
     """Number the ``line`` column of a formatted report under one header line and write it as one file.
