@@ -153,3 +153,23 @@ def test_line_quarantine_from_raw_csv_files(spark, work):
 
 def test_line_table_stream_schema_matches_line_table():
     assert [f.name for f in LINES_SCHEMA.fields] == ["file_name", "received_ts", "line_no", "line"]
+
+
+def test_stream_stopped_mid_run_resumes_to_the_same_table(spark, work, whole):
+    import time
+
+    from tremorlab.streaming import updates
+    from tremorlab.streaming.sinks import read_snapshot
+    from tremorlab.streaming.sources import reading_stream
+
+    landing = land(spark, f"{work}/landing", DELIVERIES)
+    changes = updates.department_sums(reading_stream(spark, landing, 1))
+    query = jobs.keep_upserted(changes, ["department"], f"{work}/job", state_partitions=2)
+    deadline = time.time() + 60
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    resumed = jobs.department_means(spark, landing, f"{work}/job", state_partitions=2)
+    once = jobs.department_means(spark, landing, f"{work}/once", state_partitions=2)
+    assert rows(resumed) == rows(once)
+    assert read_snapshot(spark, f"{work}/job/result", resumed.schema).count() == resumed.count()
