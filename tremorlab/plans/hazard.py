@@ -381,3 +381,26 @@ SELECT s.model_id, s.n, CAST(s.positives AS BIGINT) AS positives, s.mean_log_los
 FROM summary s JOIN auc a USING (model_id)
 ORDER BY s.model_id
 """
+
+# Mean-gradient descent on coordinates standardized by the population mean and deviation.
+HAZARD_MODEL_AVERAGED_SQL = r"""
+WITH RECURSIVE raw AS (""" + TRAINING_ROWS_SQL + r"""),
+stats AS (SELECT avg(lat) AS m1, stddev_pop(lat) AS s1, avg(lon) AS m2, stddev_pop(lon) AS s2, count(*) AS n FROM raw),
+rows AS (
+  SELECT CASE WHEN s1 > 0 THEN (lat - m1) / s1 ELSE 0 END AS u, CASE WHEN s2 > 0 THEN (lon - m2) / s2 ELSE 0 END AS v,
+         y, n
+  FROM raw CROSS JOIN stats),
+steps(iteration, grad0, grad1, grad2, beta0, beta1, beta2) AS (
+  SELECT 0, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE),
+         CAST(0 AS DOUBLE)
+  UNION ALL
+  SELECT s.iteration + 1, g.g0, g.g1, g.g2, s.beta0 - 0.05 * g.g0, s.beta1 - 0.05 * g.g1, s.beta2 - 0.05 * g.g2
+  FROM steps s,
+       LATERAL (SELECT coalesce(avg(e), 0) AS g0, coalesce(avg(e * u), 0) AS g1, coalesce(avg(e * v), 0) AS g2
+                FROM (SELECT 1 / (1 + exp(-(s.beta0 + s.beta1 * u + s.beta2 * v))) - y AS e, u, v FROM rows)) g
+  WHERE s.iteration < 20)
+SELECT CAST(iteration AS INTEGER) AS iteration, grad0, grad1, grad2, beta0, beta1, beta2
+FROM steps
+WHERE iteration >= 1
+ORDER BY iteration
+"""
