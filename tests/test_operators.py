@@ -155,3 +155,19 @@ def test_grouped_auc_matches_all_pairs_with_ties(spark):
         neg = [s for gg, s, lab in rows if gg == g and not lab]
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+
+
+def test_fixed_text_matches_exact_half_up_reference(spark):
+    from tremorlab.functions.fmt import fixed_text
+    rnd = random.Random(12)
+    values = [0.0078125, -0.0078125, 0.15, 2.675, 1.0000005, 0.5, -0.0000001, 0.0, -0.0, 1e-7, 5e-7,
+              123456789.1234565, 3.0000005, 1 / 128, 3 / 1024, 1e15 + 0.5]
+    values += [rnd.uniform(-1000, 1000) for _ in range(3000)]
+    values += [round(rnd.uniform(-10, 10), 7) for _ in range(3000)]
+    values += [rnd.randint(-10**6, 10**6) / 2 ** rnd.randint(1, 20) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for places in (3, 6):
+        got = [r[0] for r in df.select(fixed_text("v", places)).collect()]
+        want = [fixed(v, places) for v in values]
+        bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
+        assert bad == []

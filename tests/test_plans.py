@@ -12,6 +12,7 @@ ANALYSES = [
     "ols_by_department", "department_year_profile", "exceedance_threshold_sweep", "label_rule_comparison",
     "monthly_exceedance_rate_trend", "department_month_coverage", "regression_moments", "validation_summary",
     "parse_record_lines", "horizontal_peaks", "station_summary", "peak_quantiles_by_department",
+    "exceedance_report_text", "ols_department_report_text",
 ]
 
 
