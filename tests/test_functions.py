@@ -70,3 +70,13 @@ def test_format_report_keeps_values_and_prints_sentinels(spark):
     row = format_report(df, {"rate": 6, "period": 3}, {"period": "INF"}, integers=("n",)).first()
     assert row["line"] == "A\t3\t0.007813\tINF"
     assert row["rate"] == 0.0078125
+
+
+def test_great_circle_distance(spark):
+    from tremorlab.plans.quality import great_circle_km
+    df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0), (-12.0, -77.0, -12.0, -77.0), (0.0, 0.0, 0.0, 180.0)],
+                               "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert got[0] == pytest.approx(111.195, abs=0.01)
+    assert got[1] == 0.0
+    assert got[2] == pytest.approx(3.141592653589793 * 6371.0088, rel=1e-12)

@@ -356,3 +356,8 @@ def exceedance_by_network(spark: SparkSession, tables: str) -> DataFrame:
 def readings_outside_service(spark: SparkSession, tables: str) -> DataFrame:
     """Readings dated before a station opened or after it closed, per listed station."""
     return quality.readings_outside_service(read_records(spark, tables), read_stations(spark, tables))
+
+
+def station_position_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per listed station: readings recorded over 1 km from its surveyed position, and the largest offset."""
+    return quality.station_position_drift(read_records(spark, tables), read_stations(spark, tables))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlab.functions.text import ascii_trim
+from tremorlab.functions.text import ascii_trim, finite
 from tremorlab.operators.sizing import broadcast_if_small
 from tremorlab.sources.lines import (
     ANALYSES,
@@ -91,6 +91,38 @@ def readings_outside_service(records: DataFrame, stations: DataFrame) -> DataFra
     return agg.where((F.col("n_before_open") > 0) | (F.col("n_after_close") > 0)).orderBy("station_code")
 
 
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Haversine distance in kilometres between two positions given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def station_position_drift(records: DataFrame, stations: DataFrame, tolerance_km: float = 1.0) -> DataFrame:
+    """Per listed station: readings with a finite position, those recorded over ``tolerance_km`` from the
+    surveyed position, and the largest offset.
+
+    Readings are first counted per station and recorded position, so only one
+    row per distinct position meets the (size-checked) station list.
+    """
+    rows = records.where(finite("station_lat") & finite("station_lon"))
+    positions = rows.groupBy("station_code", "station_lat", "station_lon").agg(F.count(F.lit(1)).alias("n"))
+    listed = broadcast_if_small(stations.select(
+        "station_code", "network", F.col("station_lat").alias("_lat"), F.col("station_lon").alias("_lon")))
+    offset = great_circle_km(F.col("station_lat"), F.col("station_lon"), F.col("_lat"), F.col("_lon"))
+    joined = positions.join(listed, "station_code").withColumn("_km", offset)
+    return joined.groupBy("station_code", "network").agg(
+        F.sum("n").cast("long").alias("n_readings"),
+        F.coalesce(F.sum(F.when(F.col("_km") > tolerance_km, F.col("n"))), F.lit(0)).cast("long").alias("n_displaced"),
+        F.max("_km").alias("max_offset_km"),
+    ).orderBy(F.desc("max_offset_km"), "station_code")
+
+
 # Equivalent SQL (DuckDB, over views named accel_lines and accel_records). Delivered lines are split
 # on every comma; each field is trimmed of characters U+0000..U+0020; a number counts only as a
 # finite plain decimal. List positions in SQL are 1-based, so field i is t[i + 1].
@@ -193,3 +225,22 @@ agg AS (
   GROUP BY 1, 2, 3, 4)
 SELECT * FROM agg WHERE n_before_open > 0 OR n_after_close > 0 ORDER BY station_code
 """
+
+STATION_POSITION_DRIFT_SQL = r"""
+WITH positions AS (
+  SELECT station_code, station_lat, station_lon, count(*) AS n
+  FROM accel_records WHERE isfinite(station_lat) AND isfinite(station_lon)
+  GROUP BY 1, 2, 3),
+offsets AS (
+  SELECT p.station_code, s.network, p.n,
+         2 * 6371.0088 * asin(sqrt(least(1.0,
+           pow(sin((radians(s.station_lat) - radians(p.station_lat)) / 2), 2)
+           + cos(radians(p.station_lat)) * cos(radians(s.station_lat))
+             * pow(sin((radians(s.station_lon) - radians(p.station_lon)) / 2), 2)))) AS km
+  FROM positions p JOIN stations s ON p.station_code = s.station_code)
+SELECT station_code, network, CAST(sum(n) AS BIGINT) AS n_readings,
+       CAST(coalesce(sum(CASE WHEN km > 1.0 THEN n END), 0) AS BIGINT) AS n_displaced, max(km) AS max_offset_km
+FROM offsets
+GROUP BY station_code, network
+ORDER BY max_offset_km DESC, station_code
+"""
