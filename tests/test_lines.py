@@ -161,3 +161,23 @@ def test_hazard_report_numbers_rejected_lines_when_files_are_read_whole(spark, s
     reports.hazard_model_report(spark, src, out, fmt="files")
     rejected = [(r["file_name"], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{out}/rejected").collect()]
     assert rejected == [("entrega.csv", 3, "number")]
+
+
+def test_text_reports_keep_their_header_without_rows(spark, scratch):
+    from tremorlab.plans import exceedance, least_squares
+    from tremorlab.sources.tables import RECORDS_SCHEMA
+    empty = spark.createDataFrame([], RECORDS_SCHEMA)
+    ranking = reports.exceedance_report_text(spark, exceedance.exceedance_ranking(empty), f"{scratch}/empty_rank")
+    assert [tuple(r) for r in ranking.collect()] == [
+        (1, "DEPARTAMENTO\tExcedencias\tAnios\tEventos\tRate_anual\tT_ret_anios")]
+    fit = reports.ols_report_text(spark, least_squares.ols_by_department(empty), f"{scratch}/empty_ols")
+    assert [r["line"] for r in fit.collect()] == ["KEY\tbeta0\tbeta1(NS)\tbeta2(EO)\tR2\tn"]
+    written = [f for f in os.listdir(f"{scratch}/empty_ols") if f.startswith("part-")]
+    assert len(written) == 1
+
+
+def test_ols_text_prints_negative_zero_by_sign(spark):
+    fit = spark.createDataFrame([("A", -1e-9, 2.0, None, 0.5, 4)],
+                                "group_key string, beta0 double, beta1 double, beta2 double, r2 double, n long")
+    line = reports.ols_report_text(spark, fit).collect()[1]["line"]
+    assert line == "A\t-0.000000\t2.000000\tNA\t0.500000\t4"
