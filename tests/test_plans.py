@@ -46,3 +46,11 @@ def test_every_exchange_follows_a_partial_aggregate(spark, tables, name):
     for above, below in zip(lines, lines[1:]):
         if above.startswith("Exchange") and not below.startswith("Exchange"):
             assert below.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate", "Project")), tree
+
+
+def test_ranking_shuffles_only_aggregates_and_the_final_sort(spark, tables):
+    text = plan_text(spark, jobs.exceedance_ranking(spark, tables))
+    tree = text.split("\n\n")[0]
+    exchanges = [line.strip(" +-:") for line in tree.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 3, tree
+    assert text.count("hashpartitioning") == 2 and text.count("rangepartitioning") == 1
