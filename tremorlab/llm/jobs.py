@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlab.llm import personal_data
+from tremorlab.llm.chat import format_conversations, read_conversations
 from tremorlab.llm.packing import pack, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
 from tremorlab.llm.tokenfiles import read_token_files, write_token_files
+from tremorlab.llm.warc import read_warc, write_warc
+from tremorlab.llm.weak_quality import judge, learn_toxic_terms, train
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +51,52 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     pieces = token_pieces(docs, tokenizer_file or vocabulary_file("word_bpe_49k.json"))
     pieces = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack(pieces, order_by=("doc_id", "start"))
+
+
+def archive_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and report the records that the archives hold."""
+    records = read_warc(write_warc(spark.read.parquet(f"{folder}/pages.parquet")))
+    stored = F.col("record_type") == "response"
+    return records.select(
+        F.col("id").cast("long").alias("page_id"),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long"), "url")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, parse the output, and digest each one's turns and trained text."""
+
+    def summarise(rows):
+        for conv, group in groupby(rows, key=lambda row: row[0]):
+            turns, loss, n, trained_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+            for _, role, text, trained, length in group:
+                turns.update(f"{role}\n{text}\n".encode())
+                loss.update(trained.encode())
+                n, trained_chars, chars = n + 1, trained_chars + len(trained), chars + length
+            yield conv, n, turns.hexdigest(), trained_chars, loss.hexdigest(), chars
+
+    segments = format_conversations(turns)
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return read_conversations(segments, summarise, schema)
+
+
+def judged_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """Documents with their quality, toxicity and whether to keep them; the labels serve to learn toxic terms."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet") if docs is None else docs
+    terms = learn_toxic_terms(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return judge(docs, train(docs), terms)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality, toxicity and the decision to keep it, for each document."""
+    return judged_documents(spark, folder).select("doc_id", "quality", "toxic", "keep")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the patterns' finds, and all spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = personal_data.detect(docs, personal_data.train(docs))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -32,7 +32,7 @@ def committed_file(path: str) -> Iterator[pa.NativeFile]:
     system, inner = locate(path)
     system.create_dir(inner.rpartition("/")[0], recursive=True)
     temporary = f"{inner}.{uuid.uuid4().hex}.part"
-    with system.open_output_stream(temporary) as out:
+    with system.open_output_stream(temporary, compression=None) as out:
         yield out
     system.move(temporary, inner)
 
@@ -40,7 +40,7 @@ def committed_file(path: str) -> Iterator[pa.NativeFile]:
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for sequential reading."""
     system, inner = locate(path)
-    return system.open_input_stream(inner)
+    return system.open_input_stream(inner, compression=None)
 
 
 def table_blocks(path: str, rows: int) -> Iterator[pa.RecordBatch]:
