@@ -13,6 +13,7 @@ from tremorlab.llm import personal_data
 from tremorlab.llm.chat import format_conversations, read_conversations
 from tremorlab.llm.packing import pack, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
+from tremorlab.llm.shingle_join import link_documents
 from tremorlab.llm.tokenfiles import read_token_files, write_token_files
 from tremorlab.llm.warc import read_warc, write_warc
 from tremorlab.llm.weak_quality import judge, learn_toxic_terms, train
@@ -100,3 +101,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and the smallest document reachable over links of 90 percent overlap."""
+    linked = link_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
