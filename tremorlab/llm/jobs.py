@@ -13,6 +13,7 @@ from tremorlab.llm import personal_data
 from tremorlab.llm.chat import format_conversations, read_conversations
 from tremorlab.llm.packing import pack, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
+from tremorlab.llm.repeated_passages import remove_repeats
 from tremorlab.llm.shingle_join import link_documents
 from tremorlab.llm.tokenfiles import read_token_files, write_token_files
 from tremorlab.llm.warc import read_warc, write_warc
@@ -107,3 +108,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and the smallest document reachable over links of 90 percent overlap."""
     linked = link_documents(spark.read.parquet(f"{folder}/documents.parquet"))
     return linked.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated string of 100 bytes takes from each document."""
+    kept = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
