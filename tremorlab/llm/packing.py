@@ -72,22 +72,30 @@ def solve_repeats(fillings: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     An active-set method: it adds the filling that lowers the squared error most,
     solves for those in use, and leaves out any that would turn negative.
     """
-    columns = np.zeros((len(fillings), len(histogram)))
-    for k in range(fillings.shape[1]):
-        np.add.at(columns, (np.arange(len(fillings)), fillings[:, k]), 1)
-    columns[:, 0] = 0
     scale = max(float(histogram.max()), 1.0)
     target, repeats, used = histogram / scale, np.zeros(len(fillings)), np.zeros(len(fillings), bool)
+
+    def columns(at: np.ndarray) -> np.ndarray:
+        """Pieces of each length in the given fillings."""
+        out = np.zeros((len(at), len(histogram)))
+        for k in range(fillings.shape[1]):
+            out[np.arange(len(at)), fillings[at, k]] += 1
+        out[:, 0] = 0
+        return out
+
     for _ in range(3 * len(histogram)):
-        gain = columns @ (target - repeats @ columns)
-        gain[used] = 0
+        at = np.flatnonzero(used)
+        left = target - repeats[at] @ columns(at)
+        left[0] = 0
+        gain = np.where(used, 0, left[fillings].sum(axis=1))
         best = int(np.argmax(gain))
-        if gain[best] <= 1e-9:
+        if gain[best] <= 1e-6:
             break
         used[best] = True
         while True:
             at = np.flatnonzero(used)
-            solution = np.linalg.lstsq(columns[at] @ columns[at].T, columns[at] @ target, rcond=None)[0]
+            now = columns(at)
+            solution = np.linalg.solve(now @ now.T + 1e-9 * np.eye(len(at)), now @ target)
             if (solution > 0).all():
                 break
             falling = solution <= 0
