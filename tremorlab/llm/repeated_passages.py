@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlab.llm.induced_sort import sorted_suffixes
@@ -102,21 +102,20 @@ def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 columns = [hashes.view(np.int64), around.view(np.int64), (left - base).astype(np.int32), (right - base).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(document + row)), *map(pa.array, columns)], names=["id", "anchor", "around", "start", "end"])
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = fresh_path(spark, name)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
-    places = stored(rows.mapInArrow(find, "id long, anchor long, around long, start int, end int"), "anchors")
-    several = places.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied")).where("n > 1").drop("n")
-    places = stored(places.join(several, "anchor"), "shared-anchors")
-    earliest = places.groupBy("anchor", "around", "varied").agg(F.min(F.struct("id", "start", "end")).alias("first"))
-    copies = places.join(earliest.drop("varied"), ["anchor", "around"]).where(F.struct("id", "start", "end") != F.col("first")).select("id", "start", "end")
-
-    wanted = earliest.where("varied").select("first.*", "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
+    # One pass over the places by anchor tells copies of equal surroundings from the earliest, and drops what stands alone.
+    anchor = Window.partitionBy("anchor")
+    places = rows.mapInArrow(find, "id long, anchor long, around long, start int, end int")
+    places = places.withColumn("copy", F.col("around").eqNullSafe(F.lag("around").over(anchor.orderBy("around", "id", "start"))))
+    places = places.withColumn("varied", F.min("around").over(anchor) != F.max("around").over(anchor)).where("copy or varied")
+    path = fresh_path(spark, "shared-anchors")
+    places.drop("around").write.parquet(path)
+    places = spark.read.parquet(path)
+    copies = places.where("copy").select("id", "start", "end")
+    wanted = places.where("varied and not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
 
     def cut(batches):
         for batch in batches:
+            batch = batch.filter(batch.column("pieces").is_valid())
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy()
             anchor, start, end = pieces.flatten().flatten()
@@ -146,7 +145,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         spans = _merged(documents[piece], start, start + length)
         return pa.RecordBatch.from_arrays([pa.array(s.astype(k)) for s, k in zip(spans, (np.int64, np.int32, np.int32))], names=["id", "start", "end"])
 
-    pieces = rows.join(wanted, "id").mapInArrow(cut, "id long, anchor long, start int, piece binary")
+    # A left join, so that its shuffle of the texts also serves the caller's left join on the same rows.
+    pieces = rows.join(wanted, "id", "left").mapInArrow(cut, "id long, anchor long, start int, piece binary")
     partial = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start int, end int")
     return copies.union(partial)
 
