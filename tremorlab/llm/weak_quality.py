@@ -127,21 +127,30 @@ def score(data: np.ndarray, offsets: np.ndarray, code: np.ndarray, weights: np.n
 
 def fit(bins: list[np.ndarray], counts: list[np.ndarray], code: np.ndarray, target: np.ndarray, rounds: int = 150) -> np.ndarray:
     """Logistic regression on trigram shares and votes; both classes weigh the same."""
-    document = np.concatenate([np.repeat(np.arange(len(bins)), [len(b) for b in bins]), np.repeat(np.arange(len(bins)), len(LABELLERS))])
-    columns = np.concatenate([*bins, _vote_bins(code).ravel()]).astype(np.int64)
-    shares = np.concatenate([*(c / max(c.sum(), 1) for c in counts), np.full(code.size * len(LABELLERS), 1 / len(LABELLERS))])
+    parts = []  # small parts keep the memory for one round low
+    for start in range(0, len(bins), 256):
+        part = range(start, min(start + 256, len(bins)))
+        votes_cast = _vote_bins(code[start : part.stop])
+        document = np.concatenate([np.repeat(np.arange(len(part)), [len(bins[i]) for i in part]), np.repeat(np.arange(len(part)), len(LABELLERS))])
+        shares = [counts[i] / max(counts[i].sum(), 1) for i in part]
+        parts.append((part, document.astype(np.int16), np.concatenate([*(bins[i].astype(np.int32) for i in part), votes_cast.ravel().astype(np.int32)]),
+                      np.concatenate([*shares, np.full(votes_cast.size, 1 / len(LABELLERS))]).astype(np.float32)))
     balance = np.where(target >= 0.5, 0.5 / max(target.mean(), 1e-3), 0.5 / max(1 - target.mean(), 1e-3)) / len(target)
-    spread = np.bincount(columns, shares * shares, FEATURES) / len(target)
+    spread = sum(np.bincount(columns, shares * shares, FEATURES) for _, _, columns, shares in parts) / len(target)
     pace = 1 / (spread + 1e-9)  # rare trigrams learn as fast as frequent ones, up to a point
-    pace = np.minimum(pace, np.median(pace[spread > 0]) * 4)
-    pace[1 << TRIGRAM_BITS :] = 50.0
+    pace = np.minimum(pace, np.median(pace[spread > 0]) * 4) * 0.002
+    pace[1 << TRIGRAM_BITS :] = 10.0
     weights, momentum, intercept = np.zeros(FEATURES), np.zeros(FEATURES), 0.0
     for _ in range(rounds):
-        margin = np.bincount(document, weights[columns] * shares, len(bins)) + intercept
-        error = (target - 1 / (1 + np.exp(-np.clip(margin, -50, 50)))) * balance
-        momentum = 0.9 * momentum + np.bincount(columns, error[document] * shares, FEATURES) * pace
-        weights += 0.02 * momentum * np.where(np.arange(FEATURES) < 1 << TRIGRAM_BITS, 0.1, 10.0)
-        intercept += error.sum()
+        slope, shift = np.zeros(FEATURES), 0.0
+        for part, document, columns, shares in parts:
+            margin = np.bincount(document, weights[columns] * shares, len(part)) + intercept
+            error = (target[part.start : part.stop] - 1 / (1 + np.exp(-np.clip(margin, -50, 50)))) * balance[part.start : part.stop]
+            slope += np.bincount(columns, error[document] * shares, FEATURES)
+            shift += error.sum()
+        momentum = 0.9 * momentum + slope * pace
+        weights += momentum
+        intercept += shift
     return np.append(weights, intercept)
 
 
