@@ -1,11 +1,10 @@
-import datetime
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tremorlab.sources.tables import RECORDS_SCHEMA
+from reading_rows import record, records_df
 
 
 @pytest.fixture(scope="session")
@@ -37,17 +36,6 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-def record(department, event_date, lat, lon, vertical, ns, ew, record_id=1, station="S1", ingest=None):
-    """One accel_records row with the fields the analyses read; the rest are filler."""
-    ts = ingest or datetime.datetime(2025, 4, 1)
-    return (record_id, "20250401", department, "P", "D", event_date, "120000", station,
-            lat, lon, vertical, ns, ew, ts)
-
-
-def records_df(spark, rows):
-    return spark.createDataFrame(rows, RECORDS_SCHEMA)
-
-
 # The small clean table with known answers: NORTE has a peak of exactly 0.2, month gaps and an exact
 # plane vertical = 0.1 + 2·ns + 3·ew; SUR a negative component and a constant monthly series; ESTE one row.
 SMALL_TABLE = [

@@ -2,7 +2,7 @@
 
 import random
 
-from conftest import record, records_df
+from reading_rows import record, records_df
 from tremorlab.plans import classifier
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import record, records_df
+from reading_rows import record, records_df
 from tremorlab.plans import hazard
 
 

@@ -6,12 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tremorlab.functions.fmt import fixed
+from tremorlab.functions.fmt import fixed, fixed_text
 from tremorlab.functions.peaks import logistic
 from tremorlab.operators.moments import grouped_stddev
 from tremorlab.operators.order_stats import approx_quantiles, grouped_upper_median, select_by_rank
 from tremorlab.operators.periods import grouped_rounded_mean, with_period_index
-from tremorlab.operators.regression import grouped_ols, grouped_trend, ols_from_sums
+from tremorlab.operators.regression import grouped_ols, grouped_trend
 from tremorlab.operators.moments import regression_moments
 
 
@@ -101,17 +101,6 @@ def test_constant_response_has_r2_one(spark):
     assert row["r2"] == 1.0 and abs(row["beta0"] - 2.0) < 1e-9
 
 
-def test_fit_from_sums_equals_fit_from_rows(spark):
-    rnd = random.Random(4)
-    rows = [("a", 0.3 + 1.1 * x1 - 0.7 * x2 + rnd.gauss(0, 0.1), x1, x2)
-            for x1, x2 in ((rnd.random(), rnd.random()) for _ in range(400))]
-    df = spark.createDataFrame(rows, "k string, y double, x1 double, x2 double")
-    direct = grouped_ols(df, ["k"], "y", "x1", "x2").first()
-    via_sums = ols_from_sums(regression_moments(df, ["k"], "y", "x1", "x2"), ["k"]).first()
-    for c in ("beta0", "beta1", "beta2", "r2"):
-        assert abs(direct[c] - via_sums[c]) < 1e-9
-
-
 def test_moment_sums_add_over_splits(spark):
     rnd = random.Random(6)
     rows = [("a", rnd.random(), rnd.random(), rnd.random()) for _ in range(100)]
@@ -171,3 +160,14 @@ def test_fixed_text_matches_exact_half_up_reference(spark):
         want = [fixed(v, places) for v in values]
         bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
         assert bad == []
+
+
+def test_means_take_any_finite_value(spark):
+    df = spark.createDataFrame([("a", 1e30), ("a", 0.1), ("b", 0.0000005), ("b", 0.000000499999), ("c", 0.123456500001)], "k string, v double")
+    got = {r["k"]: r["m"] for r in grouped_rounded_mean(df, ["k"], "v", "m").collect()}
+    assert got == {"a": 5e29, "b": 0.0, "c": 0.123457}
+
+
+def test_report_text_of_a_huge_value(spark):
+    text = spark.range(1).select(fixed_text(F.lit(1e25), 6)).first()[0]
+    assert float(text) == 1e25

@@ -76,7 +76,7 @@ def test_hazard_model_first_step(spark, small):
 
 @pytest.mark.parametrize("analysis", ["mean", "stddev", "exceedance", "trend", "ols_global", "ols_by_department"])
 def test_no_valid_rows_give_no_result_rows(spark, analysis):
-    from conftest import record, records_df
+    from reading_rows import record, records_df
     empty = records_df(spark, [record("NORTE", "20210101", 1.0, 1.0, None, None, None)])
     fn = {
         "mean": descriptive.mean_by_department,
@@ -90,7 +90,7 @@ def test_no_valid_rows_give_no_result_rows(spark, analysis):
 
 
 def test_hazard_model_without_rows_stays_at_zero(spark):
-    from conftest import record, records_df
+    from reading_rows import record, records_df
     empty = records_df(spark, [record("NORTE", "20210101", None, None, 1.0, 1.0, 1.0)])
     history = hazard.hazard_model(spark, empty).collect()
     assert len(history) == 20

@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import record, records_df
+from reading_rows import record, records_df
 from tremorlab.plans import descriptive, exceedance, least_squares, trend
 from tremorlab.sources.tables import LINES_SCHEMA
-from tremorlab.streaming import jobs
+from tremorlab.streaming import jobs, updates
 from tremorlab.streaming.sources import delivered_csv_stream
 
 
@@ -173,3 +173,18 @@ def test_stream_stopped_mid_run_resumes_to_the_same_table(spark, work, whole):
     once = jobs.department_means(spark, landing, f"{work}/once", state_partitions=2)
     assert rows(resumed) == rows(once)
     assert read_snapshot(spark, f"{work}/job/result", resumed.schema).count() == resumed.count()
+
+
+def test_constant_component_has_no_fit_in_the_stream(spark):
+    rows = [record("NORTE", "20210110", -5.0, -80.0, i / 997 % 1, 0.7, i / 31 % 1) for i in range(3000)]
+    fit = updates.fit_from_moments(updates.moment_sums(records_df(spark, rows))).first()
+    assert fit["n"] == 3000 and fit["beta0"] is None and fit["r2"] is None
+
+
+def test_a_future_date_does_not_hide_later_readings(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for day in ("20990105", "20240305", "20240306"):
+        arrived = datetime.datetime(2024, 3, 7)
+        records_df(spark, [record("NORTE", day, -5.0, -80.0, 0.1, 0.2, 0.3, ingest=arrived)]).coalesce(1).write.mode("append").parquet(landing)
+    got = {r["event_day"] for r in jobs.late_reading_cutoff(spark, landing, str(tmp_path / "work"), lateness_days=30).collect()}
+    assert got == {"20990105", "20240305", "20240306"}

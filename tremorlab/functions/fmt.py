@@ -34,7 +34,8 @@ def fixed(value: float, decimals: int) -> str | None:
 def fixed_text(c: Column | str, decimals: int = 6, null_text: str | None = None) -> Column:
     """Column of fixed-decimal text; NULL values print as ``null_text`` when given."""
     x = (F.col(c) if isinstance(c, str) else c).cast("double")
-    short = x.cast(f"decimal(38,{TIE_SCALE})")
+    # A larger double has too few binary digits after the point for a tie.
+    short = F.when(F.abs(x) < 1e9, x).cast(f"decimal(38,{TIE_SCALE})")
     scaled = short * F.lit(10 ** (decimals + 1))
     whole = F.abs(F.floor(scaled))
     # A tie N / 10^(d+1) (N ending in 5) is the exact binary value only if it is dyadic: 5^(d+1) divides N.

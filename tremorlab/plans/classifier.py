@@ -46,12 +46,8 @@ def classifier_rows(records: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def split_by_record(rows: DataFrame, held_out: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Training and held-out rows; every copy of a record_id goes to the same side."""
-    ids = rows.select("record_id").distinct()
-    train_ids, test_ids = ids.randomSplit([1.0 - held_out, held_out], seed)
-    side = materialize(train_ids.withColumn("_train", F.lit(True)).unionByName(
-        test_ids.withColumn("_train", F.lit(False))))
-    tagged = rows.join(side, "record_id")
-    return tagged.where(F.col("_train")).drop("_train"), tagged.where(~F.col("_train")).drop("_train")
+    share = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(10_000)) / 10_000
+    return rows.where(share >= held_out), rows.where(share < held_out)
 
 
 def held_out_scores(predictions: DataFrame, model: str, n_train: int) -> DataFrame:
@@ -77,7 +73,7 @@ def held_out_scores(predictions: DataFrame, model: str, n_train: int) -> DataFra
 def hazard_location_classifier(spark: SparkSession, records: DataFrame, threshold: float = THRESHOLD,
                                max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> DataFrame:
     """Held-out quality of boosted trees on position and date against logistic regression on position."""
-    rows = materialize(classifier_rows(records, threshold))
+    rows = classifier_rows(records, threshold)
     train, test = split_by_record(rows, seed=seed)
     train = train.persist()
     try:

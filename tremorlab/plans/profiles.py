@@ -65,7 +65,7 @@ def department_profile(records: DataFrame, threshold: float = THRESHOLD) -> Data
         (F.sum("_e").over(year) / F.sum("_n").over(year)).alias("_year_rate"),
         (F.lit(1.0) / F.count(F.lit(1)).over(year)).alias("_year_share"),
         (F.row_number().over(in_order) - 1).alias("_x"),
-        rounded_mean("_t", "_n").alias("_y"),
+        rounded_mean("_t", "_n", "_mean").alias("_y"),
     )
     stats = months.groupBy("department").agg(
         F.sum("_n").alias("n"),

@@ -29,9 +29,8 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, analysis: str = "mean") -> DataFrame:
     """Quarantine: considered lines one analysis would skip, with the first failing reason and raw text."""
     split = parse_fields(drop_headers(lines, (CUTOFF_HEADER,)))
-    out = rejected_rows(split, analysis).select(
+    return rejected_rows(split, analysis).select(
         "file_name", "line_no", F.lit(analysis).alias("analysis"), "reason", "line")
-    return out.orderBy("file_name", "line_no")
 
 
 def line_outcomes(lines: DataFrame, analyses: Sequence[str] = ANALYSES) -> DataFrame:

@@ -99,7 +99,7 @@ SIX = 6
 def department_mean_report(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> DataFrame:
     """Mean of the three peaks per department text; returns the report table."""
     rows = valid_lines(read_delivered(spark, input_path, fmt), "mean", (CUTOFF_HEADER,))
-    result = grouped_mean(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], MEAN_NAMES)
+    result = materialize(grouped_mean(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], MEAN_NAMES))
     write_report(spark, format_report(result, dict.fromkeys(MEAN_NAMES, SIX)), output_path, MEAN_HEADER,
                  [F.col("department")])
     return result.orderBy("department")
@@ -108,7 +108,7 @@ def department_mean_report(spark: SparkSession, input_path: str, output_path: st
 def department_stddev_report(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> DataFrame:
     """Population deviation of the three peaks per department text; returns the report table."""
     rows = valid_lines(read_delivered(spark, input_path, fmt), "stddev", (CUTOFF_HEADER,))
-    result = grouped_stddev(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], STDDEV_NAMES)
+    result = materialize(grouped_stddev(rows, ["department"], ["acc_vertical", "acc_ns", "acc_ew"], STDDEV_NAMES))
     write_report(spark, format_report(result, dict.fromkeys(STDDEV_NAMES, SIX)), output_path, STDDEV_HEADER,
                  [F.col("department")])
     return result.orderBy("department")
@@ -178,7 +178,7 @@ def exceedance_ranking_report(spark: SparkSession, input_path: str, output_path:
 
 def exceedance_report_text(spark: SparkSession, ranking: DataFrame, output_path: str | None = None) -> DataFrame:
     """The exact lines of the exceedance ranking report; written as one file when a path is given."""
-    return write_report(spark, ranking_text(ranking), output_path, RANKING_HEADER, ranking_order())
+    return write_report(spark, materialize(ranking_text(ranking)), output_path, RANKING_HEADER, ranking_order())
 
 
 # ---------------------------------------------------------------- trend ranking report
@@ -221,7 +221,7 @@ def ols_report(spark: SparkSession, input_path: str, output_path: str, mode: str
 
 def ols_report_text(spark: SparkSession, fit: DataFrame, output_path: str | None = None) -> DataFrame:
     """The exact lines of a least-squares report; written as one file when a path is given."""
-    return write_report(spark, ols_text(fit), output_path, OLS_HEADER, [F.col("group_key")])
+    return write_report(spark, materialize(ols_text(fit)), output_path, OLS_HEADER, [F.col("group_key")])
 
 
 # ---------------------------------------------------------------- hazard model report

@@ -168,7 +168,7 @@ def date_ok(date: Column, rule: str) -> Column:
         "month6": first_chars_are_digits(date, 6),
         "min8_year4": (length >= 8) & first_chars_are_digits(date, 4),
         "min8_month6": (length >= 8) & first_chars_are_digits(date, 6),
-        "day8": F.coalesce(date.rlike("^[0-9]{8}$"), F.lit(False)),
+        "day8": F.coalesce(date.rlike(r"^[0-9]{8}\z"), F.lit(False)),
     }
     return tests[rule]
 
