@@ -19,6 +19,7 @@ from tremorlab.plans import (
     profiles,
     quality,
     reports,
+    return_levels,
     trend,
 )
 from tremorlab.session import fresh_path
@@ -361,3 +362,13 @@ def readings_outside_service(spark: SparkSession, tables: str) -> DataFrame:
 def station_position_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per listed station: readings recorded over 1 km from its surveyed position, and the largest offset."""
     return quality.station_position_drift(read_records(spark, tables), read_stations(spark, tables))
+
+
+def exceedance_ranking_distinct(spark: SparkSession, tables: str) -> DataFrame:
+    """The exceedance ranking with repeated readings counted once, beside the one that counts them all."""
+    return exceedance.exceedance_ranking_distinct(read_records(spark, tables))
+
+
+def return_levels_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """Per department, the horizontal peak expected once in 10, 50, 100 and 475 years."""
+    return return_levels.return_levels_by_department(read_records(spark, tables))

@@ -214,6 +214,27 @@ def exceedance_by_network(records: DataFrame, stations: DataFrame, threshold: fl
     ).orderBy(F.desc("exceedances"), F.asc_nulls_last("network"))
 
 
+def exceedance_ranking_distinct(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ranking with fully equal rows counted once, beside the one that counts every row (``all_*``).
+
+    Equal rows are counted by one aggregate over all columns, so both rankings come from one scan.
+    """
+    rows = exceedance_rows(records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    exceeds = at_least("h", threshold)
+    yearly = rows.groupBy("department", "year").agg(
+        F.sum(exceeds).alias("e"), F.count(F.lit(1)).alias("n"),
+        F.sum(exceeds * F.col("_copies")).alias("all_e"), F.sum("_copies").alias("all_n"))
+    totals = yearly.groupBy("department").agg(*[
+        column for p in ("", "all_") for column in (
+            F.sum(f"{p}e").alias(f"{p}exceedances"), F.sum(f"{p}n").alias(f"{p}n_readings"),
+            F.avg(F.col(f"{p}e") / F.col(f"{p}n")).alias(f"{p}annual_rate"))])
+    for p in ("", "all_"):
+        order = Window.orderBy(F.desc(f"{p}exceedances"), F.desc(f"{p}n_readings"), "department")
+        totals = totals.withColumn(f"{p}place", F.row_number().over(order).cast("long"))
+    columns = ("place", "exceedances", "n_readings", "annual_rate")
+    return totals.select("department", *columns, *[f"all_{c}" for c in columns]).orderBy("place")
+
+
 # Equivalent SQL (DuckDB, over views named accel_records and stations) for the analyses above.
 
 EXCEEDANCE_ROWS_SQL = r"""
@@ -356,3 +377,14 @@ SELECT network, exceedances, n_years, n_readings, annual_rate,
 FROM summary
 ORDER BY exceedances DESC, network NULLS LAST
 """
+
+EXCEEDANCE_RANKING_DISTINCT_SQL = r"""
+WITH every AS (""" + EXCEEDANCE_RANKING_SQL + r"""),
+once AS (""" + EXCEEDANCE_RANKING_SQL.replace("FROM accel_records", "FROM (SELECT DISTINCT * FROM accel_records)") + r""")
+SELECT department, row_number() OVER (ORDER BY o.exceedances DESC, o.n_readings DESC, department) AS place,
+       o.exceedances, o.n_readings, o.annual_rate,
+       row_number() OVER (ORDER BY e.exceedances DESC, e.n_readings DESC, department) AS all_place,
+       e.exceedances AS all_exceedances, e.n_readings AS all_n_readings, e.annual_rate AS all_annual_rate
+FROM once o JOIN every e USING (department)
+ORDER BY place
+"""
