@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlab.plans import (
+    bursts,
     classifier,
     descriptive,
     exceedance,
@@ -372,3 +373,8 @@ def exceedance_ranking_distinct(spark: SparkSession, tables: str) -> DataFrame:
 def return_levels_by_department(spark: SparkSession, tables: str) -> DataFrame:
     """Per department, the horizontal peak expected once in 10, 50, 100 and 475 years."""
     return return_levels.return_levels_by_department(read_records(spark, tables))
+
+
+def aftershock_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of days with far more readings than usual per department, with their size and strongest peak."""
+    return bursts.aftershock_bursts(read_records(spark, tables))
