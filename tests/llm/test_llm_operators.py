@@ -198,3 +198,19 @@ def test_quality_on_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     right = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg((F.col("good") == F.col("quality")).cast("int"))).collect()
     assert dict(map(tuple, right))[1] > 0.98 and dict(map(tuple, right))[0] > 0.85
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
+    # Made-up texts; "blorf" stands for an insult, all other words are harmless.
+    draw = random.Random(7)
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(600)]
+    one = draw.choices(words, k=80)
+    edited = [" ".join([*one[:i], f"edit{i}", *one[i + 1 :]]) for i in range(80)]
+    toxic = [" ".join(one)] * 200 + edited + [" ".join([*draw.choices(words, k=20), "blorf"]) for _ in range(12)]
+    clean = [" ".join(draw.choices(words, k=20)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic + clean))], "doc_id long, toxic int")
+    terms = weak_quality.learn_toxic_terms(docs, labels)
+    new = spark.createDataFrame([(1, " ".join(one[:40])), (2, "you blorf")], "doc_id long, text string")
+    judged = weak_quality.judge(new, np.zeros(weak_quality.FEATURES + 1), terms)
+    assert {r["doc_id"]: r["toxic"] for r in judged.collect()} == {1: False, 2: True}

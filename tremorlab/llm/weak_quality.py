@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlab.llm.textblocks import byte_table, lower_ascii, matches, prefix_hashes, span_hashes, text_blocks, word_spans
+from tremorlab.llm.textblocks import byte_table, lower_ascii, matches, mix, prefix_hashes, span_hashes, text_blocks, word_spans
+from tremorlab.session import fresh_path
 
 # Insults that mark a text as toxic, in lower case.
 INSULTS = (
@@ -38,6 +39,8 @@ SAMPLE_DOCUMENTS = 6_000
 LABELLED_DOCUMENTS = 20_000
 # Bytes of a word's beginning that can mark it as toxic, beside the whole word.
 TERM_BEGINNINGS = (5, 6, 7, 8, 9, 10)
+# Texts are near-copies if all least shingles of one band agree: nearly sure at four fifths in common, rare below a third.
+BANDS, BAND_SHINGLES = 8, 4
 
 
 def _totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -210,16 +213,76 @@ def _term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(hashes), np.concatenate(documents)
 
 
+def _shingle_bands(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row per document with a hash for each band of its least three-word shingles."""
+    data = lower_ascii(data)
+    starts, ends, words = word_spans(data, offsets, _WORD)
+    hashes, document = span_hashes(prefix_hashes(data), starts, ends), np.repeat(np.arange(len(words)), words)
+    shingles = hashes.copy()
+    for step in (1, 2):
+        shingles[:-step] = mix(shingles[:-step]) + np.where(document[step:] == document[:-step], hashes[step:], np.uint64(0))
+    bands = np.zeros((len(words), BANDS), np.uint64)
+    filled = words > 0
+    if filled.any():
+        first = (np.cumsum(words) - words)[filled]
+        for k in range(BANDS * BAND_SHINGLES):
+            shingles = mix(shingles + np.uint64(k + 1))
+            bands[filled, k % BANDS] = mix(bands[filled, k % BANDS] + np.minimum.reduceat(shingles, first))
+    return bands
+
+
+def _near_copies(bands: np.ndarray) -> np.ndarray:
+    """For each row the first row that it is linked to, directly or over others, by an equal value in one column."""
+    columns = [np.unique(column, return_inverse=True)[1] for column in bands.T]
+    group, before = np.arange(len(bands)), None
+    while before is None or (group != before).any():
+        before = group
+        for column in columns:
+            least = np.full(len(bands), len(bands))
+            np.minimum.at(least, column, group)
+            group = least[column]
+    return group
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """``text`` and ``label`` of about ``sample`` different labelled texts, one of each group of near-copies with the same label.
+
+    However often a text was copied, it is one piece of evidence. Equal texts with different labels get the more frequent one.
+    """
+    spark = docs.sparkSession
+    labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    distinct = rows.select("id", "key").join(labels, "id").groupBy("key").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+    path = fresh_path(spark, "labelled-keys")
+    distinct.write.parquet(path)
+    distinct = spark.read.parquet(path)
+    share = min(1.0, sample / max(distinct.count(), 1))
+    drawn = distinct.where(F.pmod("key", F.lit(1_000_000)) < int(share * 1_000_000))
+    path = fresh_path(spark, "labelled-texts")
+    rows.join(F.broadcast(drawn), "key").select("key", "label", "text").dropDuplicates(["key"]).write.parquet(path)  # bounded by ``sample``
+    texts = spark.read.parquet(path)
+
+    def sketch(batches):
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column("text")):
+                part, bands = batch.slice(row, len(offsets) - 1), _shingle_bands(data, offsets)
+                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("label"), pa.array([b.tobytes() for b in bands], pa.binary())], names=["key", "label", "bands"])
+
+    found = texts.mapInArrow(sketch, "key long, label int, bands binary").orderBy("key").toArrow()  # bounded by ``sample``
+    keys, label = found["key"].to_numpy(), found["label"].to_numpy()
+    bands = np.frombuffer(b"".join(found["bands"].to_pylist()), np.uint64).reshape(-1, BANDS)
+    first = np.unique(_near_copies(mix(bands + label[:, None].astype(np.uint64))))
+    kept = spark.createDataFrame(pa.table({"key": pa.array(keys[first], pa.int64())}))
+    return texts.join(F.broadcast(kept), "key").select("text", "label")
+
+
 def learn_toxic_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = LABELLED_DOCUMENTS) -> np.ndarray:
     """Hashes of the words and word beginnings that labelled toxic documents use and others don't.
 
-    About ``sample`` labelled documents are read, drawn by a hash of the id. A term
-    counts if enough toxic documents have it (5 and one in 200) and at most a twentieth as many others.
+    About ``sample`` different labelled texts are read, near-copies once. A term counts if
+    enough toxic texts have it (5 and one in 200) and at most a twentieth as many others.
     """
-    labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    share = min(1.0, sample / max(labels.count(), 1))
-    labels = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(labels, "id")
+    rows = labelled_texts(docs, labels, id_col, text_col, label_col, sample)
 
     def counted(keep=None):
         def count(batches):
@@ -242,7 +305,7 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
         return count
 
-    least = 5 + labels.where("label = 1").count() // 200
+    least = 5 + rows.where("label = 1").count() // 200
     toxic = rows.where("label = 1").select("text").mapInArrow(counted(), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()  # bounded by ``sample``
     if not toxic:
         return np.zeros(0, np.uint64)
