@@ -214,3 +214,25 @@ def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
     new = spark.createDataFrame([(1, " ".join(one[:40])), (2, "you blorf")], "doc_id long, text string")
     judged = weak_quality.judge(new, np.zeros(weak_quality.FEATURES + 1), terms)
     assert {r["doc_id"]: r["toxic"] for r in judged.collect()} == {1: False, 2: True}
+
+
+def test_insults_count_as_whole_words_by_their_share_and_by_the_labels(spark):
+    # Made-up texts; the labels say that "trash" is an ordinary word here.
+    plain = "word " * 1000
+    learn = [("taking out the trash", 0), ("you idiot", 1), ("a quiet day", 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(learn)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(learn)], "doc_id long, toxic int")
+    texts = [("flame retardant", False), ("more trash", False), (plain + "idiot", False), (plain + "idiot " * 20, True), ("what an idiot", True)]
+    new = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    judged = weak_quality.judge(new, np.zeros(weak_quality.FEATURES + 1), weak_quality.learn_toxic_terms(docs, labels))
+    assert {r["doc_id"]: r["toxic"] for r in judged.collect()} == {i: toxic for i, (_, toxic) in enumerate(texts)}
+
+
+def test_toxicity_on_held_out_labels(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet").drop("quality")
+    learning = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+    judged = weak_quality.judge(docs.where(~learning), np.zeros(weak_quality.FEATURES + 1), weak_quality.learn_toxic_terms(docs.where(learning), labels))
+    judged = judged.select("doc_id", F.col("toxic").cast("int").alias("found")).join(labels, "doc_id")
+    flagged = dict(map(tuple, judged.groupBy("toxic").agg(F.avg("found")).collect()))
+    assert flagged[0] < 0.01 and flagged[1] > 0.85

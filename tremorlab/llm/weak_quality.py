@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tremorlab.llm.textblocks import byte_table, lower_ascii, matches, mix, prefix_hashes, span_hashes, text_blocks, word_spans
 from tremorlab.session import fresh_path
 
-# Insults that mark a text as toxic, in lower case.
+# Words that count as insults unless labelled texts speak against it, in lower case.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "crap", "cretin", "disgusting", "dumbass", "filth", "idiot", "imbecile", "jerk", "loser",
     "moron", "pathetic", "retard", "scum", "slut", "stupid", "trash", "vermin", "whore", "worthless",
@@ -39,6 +39,8 @@ SAMPLE_DOCUMENTS = 6_000
 LABELLED_DOCUMENTS = 20_000
 # Bytes of a word's beginning that can mark it as toxic, beside the whole word.
 TERM_BEGINNINGS = (5, 6, 7, 8, 9, 10)
+# Toxic words among all words from which on a text is toxic; single ones in a long text don't condemn it.
+TOXIC_SHARE = 1 / 400
 # Texts are near-copies if all least shingles of one band agree: nearly sure at four fifths in common, rare below a third.
 BANDS, BAND_SHINGLES = 8, 4
 
@@ -65,10 +67,11 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _hashes_of(words: tuple[str, ...]) -> np.ndarray:
-    data = np.frombuffer("".join(words).encode(), np.uint8)
-    ends = np.cumsum([len(w) for w in words])
-    return span_hashes(prefix_hashes(data), ends - [len(w) for w in words], ends)
+def insult_terms() -> np.ndarray:
+    """Term hashes of the fixed insults as whole words."""
+    data = np.frombuffer("".join(INSULTS).encode(), np.uint8)
+    ends = np.cumsum([len(w) for w in INSULTS])
+    return ~span_hashes(prefix_hashes(data), ends - [len(w) for w in INSULTS], ends)
 
 
 def votes(found: dict[str, np.ndarray]) -> np.ndarray:
@@ -200,17 +203,20 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     return fit([np.frombuffer(r["bins"], "<u2") for r in rows], [np.frombuffer(r["n"], "<u4") for r in rows], code, chance[code])
 
 
-def _term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its longer beginnings, in lower case, and their documents."""
+def _term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word and of its longer beginnings, in lower case, the number of the word of each, and the words' documents.
+
+    The hash of a whole word is inverted, so that it differs from that of an equal beginning.
+    """
     data = lower_ascii(data)
     starts, ends, words = word_spans(data, offsets, _WORD)
-    sums, document = prefix_hashes(data), np.repeat(np.arange(len(words)), words)
-    hashes, documents = [span_hashes(sums, starts, ends)], [document]
+    sums, word = prefix_hashes(data), np.arange(len(starts))
+    hashes, of_word = [~span_hashes(sums, starts, ends)], [word]
     for length in TERM_BEGINNINGS:
         longer = ends - starts > length
         hashes.append(span_hashes(sums, starts[longer], starts[longer] + length))
-        documents.append(document[longer])
-    return np.concatenate(hashes), np.concatenate(documents)
+        of_word.append(word[longer])
+    return np.concatenate(hashes), np.concatenate(of_word), np.repeat(np.arange(len(words)), words)
 
 
 def _shingle_bands(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -281,6 +287,7 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     About ``sample`` different labelled texts are read, near-copies once. A term counts if
     enough toxic texts have it (5 and one in 200) and at most a twentieth as many others.
+    The fixed insults need no such number of toxic texts, but the others count against them too.
     """
     rows = labelled_texts(docs, labels, id_col, text_col, label_col, sample)
 
@@ -289,7 +296,8 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
             found, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for batch in batches:
                 for _, data, offsets in text_blocks(batch.column("text")):
-                    terms, documents = _term_hashes(data, offsets)
+                    terms, of_word, documents = _term_hashes(data, offsets)
+                    documents = documents[of_word]
                     if keep is not None:
                         inside = np.isin(terms, keep)
                         terms, documents = terms[inside], documents[inside]
@@ -306,24 +314,25 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         return count
 
     least = 5 + rows.where("label = 1").count() // 200
-    toxic = rows.where("label = 1").select("text").mapInArrow(counted(), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()  # bounded by ``sample``
-    if not toxic:
-        return np.zeros(0, np.uint64)
-    terms = np.array([r["term"] for r in toxic], np.int64).view(np.uint64)
-    n = np.array([r["n"] for r in toxic])
-    others = rows.where("label = 0").select("text").mapInArrow(counted(np.sort(terms)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    insults = insult_terms()
+    enough = (F.col("n") >= least) | F.col("term").isin(insults.view(np.int64).tolist())
+    toxic = rows.where("label = 1").select("text").mapInArrow(counted(), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).where(enough)
+    toxic = {r["term"]: r["n"] for r in toxic.collect()}  # bounded by ``sample``
+    terms = np.union1d(np.array(list(toxic), np.int64).view(np.uint64), insults)
+    others = rows.where("label = 0").select("text").mapInArrow(counted(terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     others = {r["term"]: r["n"] for r in others.collect()}
-    return np.sort(terms[n >= 20 * np.array([others.get(r["term"], 0) for r in toxic])])
+    return terms[[toxic.get(t, 0) >= 20 * others.get(t, 0) for t in terms.view(np.int64).tolist()]]
 
 
-def judge(docs: DataFrame, weights: np.ndarray, toxic_terms: np.ndarray = np.zeros(0, np.uint64), text_col: str = "text") -> DataFrame:
-    """Add ``quality`` (probability of a good text), ``toxic`` (it has an insult or toxic term) and ``keep``.
+def judge(docs: DataFrame, weights: np.ndarray, toxic_terms: np.ndarray | None = None, text_col: str = "text") -> DataFrame:
+    """Add ``quality`` (probability of a good text), ``toxic`` (at least TOXIC_SHARE of its words are toxic terms) and ``keep``.
 
+    Without ``toxic_terms`` the fixed insults serve as such.
     All columns of ``docs`` stay, but one with an added name is replaced. A text without words has quality 0.
     """
     docs = docs.drop("quality", "toxic", "keep")
     columns = docs.columns
-    terms = np.union1d(toxic_terms, _hashes_of(INSULTS))
+    terms = insult_terms() if toxic_terms is None else toxic_terms
     shared = docs.sparkSession.sparkContext.broadcast((weights, terms))  # sizes set by FEATURES and the labelled sample
 
     def judge_texts(batches):
@@ -331,8 +340,9 @@ def judge(docs: DataFrame, weights: np.ndarray, toxic_terms: np.ndarray = np.zer
             for row, data, offsets in text_blocks(batch.column(text_col)):
                 found = measures(data, offsets)
                 quality = np.where(found["words"] > 0, 1 / (1 + np.exp(-np.clip(score(data, offsets, votes(found), shared.value[0]), -50, 50))), 0.0)
-                hashes, documents = _term_hashes(data, offsets)
-                toxic = np.bincount(documents[np.isin(hashes, shared.value[1])], minlength=len(quality)) > 0
+                hashes, of_word, documents = _term_hashes(data, offsets)
+                hits = np.bincount(documents[np.unique(of_word[np.isin(hashes, shared.value[1])])], minlength=len(quality))
+                toxic = (hits > 0) & (hits >= TOXIC_SHARE * np.bincount(documents, minlength=len(quality)))
                 part = batch.slice(row, len(quality))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(quality), pa.array(toxic), pa.array((quality >= 0.5) & ~toxic)],
                                                  names=[*columns, "quality", "toxic", "keep"])
