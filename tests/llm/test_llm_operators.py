@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tremorlab.llm import personal_data, weak_quality
 from tremorlab.llm.chat import ChatTemplate, format_conversations
@@ -108,12 +109,13 @@ def test_suffixes_come_out_sorted(memory):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(texts, name):
-    odd = ["  a  b\n\nc \n", "it's don't\u00a0 x \u3000y", "<|endoftext|>x", "\x01 \x85 \n\x85b", "é, ü. É!a"]
+    odd = ["  a  b\n\nc \n", "it's don't\u00a0 x \u3000y", "<|endoftext|>x", "a <|endoftext|> b\n<|endoftext|>\nc", "it ends<|endoftext|>. <|startoftext|>So  <|endoftext|><|endoftext|>", "\u00a0<|endoftext|>", "\u00a0", "\x01 \x85 \n\x85b", "é, ü. É!a"]
     coder = PieceTokenizer(vocabulary(name))
+    library = Tokenizer.from_file(vocabulary(name))
     column = pa.array([*texts, *odd])
     for row, ids, counts in coder.encode(column):
         for k, (end, n) in enumerate(zip(np.cumsum(counts), counts)):
-            whole = coder.tokenizer.encode(column[row + k].as_py() or "", add_special_tokens=False).ids
+            whole = library.encode(column[row + k].as_py() or "", add_special_tokens=False).ids
             assert ids[end - n : end].tolist() == whole
 
 

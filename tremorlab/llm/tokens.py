@@ -38,9 +38,9 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         space, letter = matches(_SPACE, data), matches(_LETTER, data)
         # é, ü and the like lie after 0xC3, which also holds two signs.
         letter = letter | (np.append(False, data[:-1] == 0xC3) & (data != 0x97) & (data != 0xB7))
-        word_before = ~space[:-2]
-        cut[1:-2] = (data[1:-1] == 0x20) & word_before & ~space[2:]
-        newline = (data[1:-1] == 0x0A) & word_before & ~matches(_MAYBE_SPACE, data)[2:]
+        alone = ~space[:-2] & ~matches(_MAYBE_SPACE, data)[2:]
+        cut[1:-2] = (data[1:-1] == 0x20) & alone
+        newline = (data[1:-1] == 0x0A) & alone
         cut[1:-2] |= newline
         cut[2:-1] |= newline | (letter[1:-1] & matches(_STOP, data)[2:])
     cut[offsets] = True
@@ -56,7 +56,6 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         alone, marked = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", f"a{_SEPARATOR}a"))
         self.separator = marked[len(alone) : -len(alone)]
         # Bytes that each id stands for. A vocabulary with word ends drops the leading space.
@@ -80,8 +79,8 @@ class PieceTokenizer:
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         """Encode new pieces; ``keys`` are sorted and not yet known."""
         # After a piece that ends in a word, one that starts with a lone space is safe without a separator.
-        worded = np.array([t[0] == " " and t[1:2] > " " and t[-1] > " " for t in texts], bool)
-        plain = np.array([t[0] > " " and t[-1] > " " and "\x01" not in t for t in texts], bool)
+        worded = np.array([t[0] == " " and len(t) > 1 and not (t[1].isspace() or t[-1].isspace()) for t in texts], bool)
+        plain = np.array([not (t[0].isspace() or t[-1].isspace() or "\x01" in t) for t in texts], bool)
         kind = np.where(worded, 0, np.where(plain, 1, 2))
         order = np.argsort(kind, kind="stable")
         of_kind = np.split(order, np.searchsorted(kind[order], [1, 2]))
