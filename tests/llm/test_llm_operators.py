@@ -17,7 +17,7 @@ from tremorlab.llm.induced_sort import sorted_suffixes
 from tremorlab.llm.order_minhash import likeness, with_fingerprint
 from tremorlab.llm.packing import pack, plan_sequences, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
-from tremorlab.llm.repeated_passages import remove_repeats
+from tremorlab.llm.repeated_passages import remove_repeats, with_shards
 from tremorlab.llm.shingle_join import link_documents
 from tremorlab.llm.tokenfiles import read_token_files, write_token_files
 from tremorlab.llm.tokens import PieceTokenizer
@@ -83,7 +83,8 @@ def test_links_equal_brute_force(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_bytes_equal_brute_force(docs, texts):
+def without_repeats(texts):
+    """By brute force, the bytes of each text that no earlier string of 100 bytes covers."""
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -94,7 +95,23 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
                 covered[k : k + 100] = b"\1" * 100
             seen.add(piece)
         want[i] = bytes(b for b, c in zip(data, covered) if not c)
-    assert {r["id"]: bytes(r["kept"]) for r in remove_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeated_bytes_equal_brute_force(docs, texts):
+    assert {r["id"]: bytes(r["kept"]) for r in remove_repeats(docs).collect()} == without_repeats(texts)
+
+
+def test_surroundings_of_a_frequent_passage_are_sorted_in_shards(spark):
+    draw = random.Random(11)
+    passage = "".join(draw.choices("abcdefgh ", k=130))
+    around = ["".join(draw.choices("ijklmnop ", k=60)) for _ in range(12)]
+    texts = [draw.choice(around)[draw.randrange(9) :] + passage + draw.choice(around)[: draw.randrange(20, 60)] for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["id"]: bytes(r["kept"]) for r in remove_repeats(docs, shard_bytes=1000).collect()} == without_repeats(texts)
+    places = spark.createDataFrame([(7, i // 2, i, 0, 170) for i in range(200)] + [(8, 1, 1, 0, 170)], "anchor long, around long, id long, start int, end int")
+    shards = with_shards(places, 1000).where("not copy").groupBy("anchor", "shard").agg(F.sum(F.col("end") - F.col("start"))).collect()
+    assert len(shards) > 15 and max(r[2] for r in shards) <= 1170 and [r["shard"] for r in shards if r["anchor"] == 8] == [-1]
 
 
 @pytest.mark.parametrize("memory", [40, 1 << 20])

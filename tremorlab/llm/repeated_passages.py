@@ -6,7 +6,9 @@ that occur more than once can repeat. Equal surroundings are merged first: all b
 the earliest repeat as a whole. The different surroundings of an anchor are
 sorted by suffix, which brings equal strings together and shows the earliest of
 each. Surroundings meet by anchor, so no document is compared as a whole, and a
-passage copied a million times is sorted once.
+passage copied a million times is sorted once. An anchor with more different
+surroundings than one task should hold is sorted in shards, and the earliest places
+that the shards find for each string are compared afterwards.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from tremorlab.llm.textblocks import mix, prefix_hashes, ragged, span_hashes, te
 from tremorlab.session import fresh_path
 
 ANCHOR_BYTES = 24
-# Surroundings sorted at once; those of one anchor always stay together.
+# Surroundings sorted at once; an anchor with more is split.
 SHARD_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -45,12 +47,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return places, hashes[places], sums
 
 
-def repeated_in_shard(documents: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of all strings of ``length`` bytes in the pieces, those that also start earlier: piece numbers and places in them."""
+def repeated_in_shard(documents: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all strings of ``length`` bytes in the pieces, those that also start earlier: piece numbers and places in them.
+
+    Then the same of the earliest place of each different string.
+    """
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # 0xFF never occurs in UTF-8
     first = np.cumsum(sizes + 1) - sizes - 1
-    found = [], []
+    found = [], [], [], []
     for suffixes, shared in sorted_suffixes(text, limit=max(length, 8) + 4):
         piece = np.searchsorted(first, suffixes, "right") - 1
         place = suffixes - first[piece]
@@ -63,9 +68,9 @@ def repeated_in_shard(documents: np.ndarray, starts: np.ndarray, pieces: list[by
         leader = np.append(True, run[1:] != run[:-1]) if len(run) else np.zeros(0, bool)
         lead = np.flatnonzero(leader)[np.cumsum(leader) - 1]
         later = (documents[piece] != documents[piece[lead]]) | (starts[piece] + place != starts[piece[lead]] + place[lead])
-        found[0].append(piece[later])
-        found[1].append(place[later])
-    return np.concatenate(found[0]), np.concatenate(found[1])
+        for part, values in zip(found, (piece[later], place[later], piece[leader], place[leader])):
+            part.append(values)
+    return tuple(np.concatenate(part) for part in found)
 
 
 def _merged(documents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +86,21 @@ def _merged(documents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return documents[new], starts[new], reach[last] - rank[last]
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_shards(places: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add to the places of anchors whether each is a ``copy`` of equal surroundings, whether the anchor's are ``varied``, and the ``shard``.
+
+    The different surroundings in a shard have about ``shard_bytes`` at most; -1 stands for an anchor that needs no split.
+    """
+    anchor = Window.partitionBy("anchor")
+    ordered = anchor.orderBy("around", "id", "start")
+    places = places.withColumn("copy", F.col("around").eqNullSafe(F.lag("around").over(ordered)))
+    size = F.when(F.col("copy"), 0).otherwise(F.col("end") - F.col("start")).cast("long")
+    places = places.withColumn("shard", F.floor(F.sum(size).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) / shard_bytes).cast("int"))
+    places = places.withColumn("varied", F.min("around").over(anchor) != F.max("around").over(anchor)).withColumn("last", F.max("shard").over(anchor))
+    return places.withColumn("shard", F.when(F.col("last") > 0, F.col("shard")).otherwise(-1)).drop("last")
+
+
+def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``id``, ``start`` and ``end`` of byte spans covered by strings of ``length`` bytes that start earlier too.
 
     Earlier means in a document with a smaller id, or further left in the same one.
@@ -103,62 +122,81 @@ def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(document + row)), *map(pa.array, columns)], names=["id", "anchor", "around", "start", "end"])
 
     # One pass over the places by anchor tells copies of equal surroundings from the earliest, and drops what stands alone.
-    anchor = Window.partitionBy("anchor")
     places = rows.mapInArrow(find, "id long, anchor long, around long, start int, end int")
-    places = places.withColumn("copy", F.col("around").eqNullSafe(F.lag("around").over(anchor.orderBy("around", "id", "start"))))
-    places = places.withColumn("varied", F.min("around").over(anchor) != F.max("around").over(anchor)).where("copy or varied")
+    places = with_shards(places, shard_bytes).where("copy or varied")
     path = fresh_path(spark, "shared-anchors")
     places.drop("around").write.parquet(path)
     places = spark.read.parquet(path)
     copies = places.where("copy").select("id", "start", "end")
-    wanted = places.where("varied and not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
+    wanted = places.where("varied and not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "shard", "start", "end")).alias("pieces"))
 
     def cut(batches):
         for batch in batches:
             batch = batch.filter(batch.column("pieces").is_valid())
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy()
-            anchor, start, end = pieces.flatten().flatten()
+            anchor, shard, start, end = pieces.flatten().flatten()
             texts = [t.as_py().encode() for t in batch.column("text")]
             at = np.repeat(np.arange(len(counts)), counts)
             found = [texts[i][s:e] for i, s, e in zip(at.tolist(), start.to_pylist(), end.to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), anchor, start, pa.array(found, pa.binary())], names=["id", "anchor", "start", "piece"])
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), anchor, shard, start, pa.array(found, pa.binary())],
+                                             names=["id", "anchor", "shard", "start", "piece"])
 
     def compare(batches):
-        held, size = [], 0
+        held, size, last = [], 0, None
         for batch in batches:
-            anchor = batch.column("anchor").to_numpy()
-            for part in np.split(np.arange(len(anchor)), np.flatnonzero(np.diff(anchor)) + 1):
-                if len(part) and size > SHARD_BYTES and held[-1].column("anchor")[-1].as_py() != anchor[part[0]]:
-                    yield _repeats(held)
+            anchor, shard = batch.column("anchor").to_numpy(), batch.column("shard").to_numpy()
+            bounds = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(shard) != 0)) + 1
+            for start, stop in zip([0, *bounds.tolist()], [*bounds.tolist(), len(anchor)]):
+                if start == stop:
+                    continue
+                key = anchor[start], shard[start]
+                # Shards of a split anchor are sorted by themselves.
+                if held and key != last and (size > shard_bytes or key[1] >= 0 or last[1] >= 0):
+                    yield from _repeats(held, last)
                     held, size = [], 0
-                held.append(batch.slice(part[0] if len(part) else 0, len(part)))
-                size += held[-1].column("piece").nbytes if len(part) else 0
+                held.append(batch.slice(start, stop - start))
+                size, last = size + held[-1].column("piece").nbytes, key
         if held:
-            yield _repeats(held)
+            yield from _repeats(held, last)
 
-    def _repeats(held):
+    def _repeats(held, key):
         table = pa.Table.from_batches(held)
-        documents, starts = table["id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
-        piece, place = repeated_in_shard(documents, starts, table["piece"].to_pylist(), length)
+        documents, starts, pieces = table["id"].to_numpy(), table["start"].to_numpy().astype(np.int64), table["piece"].to_pylist()
+        piece, place, first_piece, first_place = repeated_in_shard(documents, starts, pieces, length)
         start = starts[piece] + place
-        spans = _merged(documents[piece], start, start + length)
-        return pa.RecordBatch.from_arrays([pa.array(s.astype(k)) for s, k in zip(spans, (np.int64, np.int32, np.int32))], names=["id", "start", "end"])
+        document, start, end = _merged(documents[piece], start, start + length)
+        yield _rows(document, start, end, document, start, np.ones(len(start), bool))
+        if key[1] >= 0:
+            sizes = np.array([len(p) for p in pieces])
+            at = (np.cumsum(sizes) - sizes)[first_piece] + first_place
+            strings = span_hashes(prefix_hashes(np.frombuffer(b"".join(pieces), np.uint8)), at, at + length).view(np.int64)
+            start = starts[first_piece] + first_place
+            yield _rows(documents[first_piece], start, start + length, np.full(len(start), key[0]), strings, np.zeros(len(start), bool))
+
+    def _rows(document, start, end, group, string, repeated):
+        kinds = {"id": np.int64, "start": np.int32, "end": np.int32, "group": np.int64, "string": np.int64, "repeated": bool}
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip((document, start, end, group, string, repeated), kinds.values())], names=list(kinds))
 
     # A left join, so that its shuffle of the texts also serves the caller's left join on the same rows.
-    pieces = rows.join(wanted, "id", "left").mapInArrow(cut, "id long, anchor long, start int, piece binary")
-    partial = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start int, end int")
+    pieces = rows.join(wanted, "id", "left").mapInArrow(cut, "id long, anchor long, shard int, start int, piece binary")
+    partial = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+    partial = partial.mapInArrow(compare, "id long, start int, end int, group long, string long, repeated boolean")
+    # Each shard of a split anchor names one place per string, so these groups have at most as many rows as the anchor has shards.
+    # Spans already known to be repeated pass in small groups of their own; that way the shards are sorted only once.
+    earliest = F.row_number().over(Window.partitionBy("repeated", "group", "string").orderBy("id", "start"))
+    partial = partial.withColumn("rank", earliest).where("repeated or rank > 1").select("id", "start", "end")
     return copies.union(partial)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every document without the bytes of its repeated spans.
 
     Returns ``id``, ``kept`` (the remaining bytes, which may end inside a
     character), ``n_bytes``, ``n_removed`` and ``spans`` (start and end of the removed runs). Null text counts as empty.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(docs, length, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    spans = repeated_spans(docs, length, id_col, text_col, shard_bytes).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def remove(batches):
