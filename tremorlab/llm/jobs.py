@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tremorlab.llm import personal_data
 from tremorlab.llm.chat import format_conversations, read_conversations
+from tremorlab.llm.collocations import find_collocations
+from tremorlab.llm.hard_negatives import mine_hard_negatives
+from tremorlab.llm.license_index import scan_licenses
 from tremorlab.llm.packing import pack, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
 from tremorlab.llm.repeated_passages import remove_repeats
@@ -114,3 +117,24 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 100 bytes takes from each document."""
     kept = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, and the labels of all phrases and notices found in it."""
+    found = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+    starts, listed = F.col("phrases.start"), lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"), listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, for its five best rows of the same label."""
+    return mine_hard_negatives(vectors, anchors=F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together far more often than by chance."""
+    return find_collocations(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -47,3 +47,10 @@ def table_blocks(path: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Read a Parquet folder in blocks of at most ``rows`` rows."""
     system, inner = locate(path)
     yield from ds.dataset(inner, filesystem=system, format="parquet").to_batches(batch_size=rows)
+
+
+def discard(path: str) -> None:
+    """Remove a folder of intermediate files that the caller wrote in this run and reads no more."""
+    system, inner = locate(path)
+    if system.get_file_info(inner).type == fs.FileType.Directory:
+        system.delete_dir(inner)
