@@ -191,6 +191,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, te
         enough, finished = F.col("n") >= threshold, F.col("start") + SHARDS - 1 <= step
         counts = counts.where(enough | ~finished).select("key", "length", "start", "n", enough.alias("reached"), (enough & ~F.col("before")).alias("new"), finished.alias("finished"))
         counts.write.partitionBy("finished").parquet(f"{root}/step={step}")
+        shared.destroy()
         if unfinished is not None:
             discard(f"{root}/step={step - 1}/finished=false")
         state = spark.read.schema(schema).parquet(f"{root}/step={step}")
@@ -201,7 +202,6 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, te
         if len(slots):
             table = table.copy()
             table[slots] = last = step
-        shared.unpersist()
     counts = spark.read.schema(schema).parquet(root).where("finished")
     # Nothing is built on the longest phrases; they are marked only to be spelled.
     table[_places(counts.where(F.col("length") == longest))] = step
