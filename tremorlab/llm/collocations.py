@@ -36,8 +36,10 @@ SHARDS = 4
 SLOTS = 1 << 24
 NEVER = 255
 # Different phrases that a task gathers before it passes them on, and places of its memory of phrases already spelled.
-GATHERED = 2_000_000
+GATHERED = 500_000
 SPELLED = 1 << 18
+# Phrases are spelled from one in so many texts first, then from more for those not met yet, and at last from all.
+SPELLED_FROM = (64, 8, 1)
 
 _COUNTS = "key long, length int, start int, n long"
 
@@ -132,17 +134,19 @@ def _scan(step: int, shared_table, longest: int, cycle: int):
     return scan
 
 
-def _spell(shared_table, longest: int):
-    """Give the language and words of the phrases that reached the threshold, each about once per task."""
+def _spell(shared_tables, longest: int):
+    """Give the language and words of the wanted phrases, each about once per task."""
 
     def spell(batches):
+        table, wanted = shared_tables.value
         known = np.zeros(SPELLED, np.uint64)
         for batch in batches:
             for block in _blocks(batch):
                 out = []
-                for length, at, keys, _, steps in block.phrases(shared_table.value, longest):
-                    keys, first = np.unique(keys[steps != NEVER], return_index=True)
-                    at = at[steps != NEVER][first]
+                for length, at, keys, _, _ in block.phrases(table, longest):
+                    asked = _steps(wanted, keys) != NEVER
+                    keys, first = np.unique(keys[asked], return_index=True)
+                    at = at[asked][first]
                     place = (keys >> np.uint64(7)).astype(np.int64) % SPELLED
                     new = known[place] != keys
                     known[place] = keys
@@ -154,6 +158,25 @@ def _spell(shared_table, longest: int):
     return spell
 
 
+def _spelled(texts: DataFrame, counts: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """The counted phrases (key, n) with their language and words."""
+    spark = texts.sparkSession
+    root = fresh_path(spark, "spelled-phrases")
+    schema = "key long, lang string, length int, phrase string, n long"
+    missing = counts
+    for number, share in enumerate(SPELLED_FROM):
+        wanted = np.full(SLOTS, NEVER, np.uint8)
+        wanted[_places(missing)] = 0
+        shared = spark.sparkContext.broadcast((table, wanted))
+        some = texts if share == 1 else texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).hint("rebalance")
+        found = some.mapInArrow(_spell(shared, longest), "key long, lang string, length int, phrase string")
+        found = found.groupBy("key").agg(F.first("lang").alias("lang"), F.first("length").alias("length"), F.min("phrase").alias("phrase"))
+        found.join(missing, "key").select("key", "lang", "length", "phrase", "n").write.parquet(f"{root}/part={number}")
+        shared.destroy()
+        missing = counts.join(spark.read.schema(schema).parquet(root).select("key"), "key", "left_anti")
+    return spark.read.schema(schema).parquet(root)
+
+
 def _places(phrases: DataFrame) -> np.ndarray:
     """The places of phrases in the table, of which there are at most as many as the table has."""
     low, high = F.col("key").bitwiseAND(SLOTS - 1), F.shiftrightunsigned("key", 32).bitwiseAND(SLOTS - 1)
@@ -202,12 +225,8 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, te
         if len(slots):
             table = table.copy()
             table[slots] = last = step
-    counts = spark.read.schema(schema).parquet(root).where("finished")
-    # Nothing is built on the longest phrases; they are marked only to be spelled.
-    table[_places(counts.where(F.col("length") == longest))] = step
-    spelled = shards.select("lang", "lang_key", "text").mapInArrow(_spell(spark.sparkContext.broadcast(table), longest), "key long, lang string, length int, phrase string")
-    spelled = spelled.groupBy("key").agg(F.first("lang").alias("lang"), F.first("length").alias("length"), F.min("phrase").alias("phrase"))
-    return spelled.join(counts.select("key", "n"), "key").select("lang", "length", "phrase", "n")
+    counts = spark.read.schema(schema).parquet(root).where("finished").select("key", "n")
+    return _spelled(shards.select("lang", "lang_key", "text"), counts, table, longest).select("lang", "length", "phrase", "n")
 
 
 def find_collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, most: int = 2000, absorbed: int = 100,
