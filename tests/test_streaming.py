@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,33 @@ def test_a_future_date_does_not_hide_later_readings(spark, tmp_path):
         records_df(spark, [record("NORTE", day, -5.0, -80.0, 0.1, 0.2, 0.3, ingest=arrived)]).coalesce(1).write.mode("append").parquet(landing)
     got = {r["event_day"] for r in jobs.late_reading_cutoff(spark, landing, str(tmp_path / "work"), lateness_days=30).collect()}
     assert got == {"20990105", "20240305", "20240306"}
+
+
+def kept_readings(arrivals, days=30):
+    """Load times that a plain pass over all readings in load order keeps, per record."""
+    kept = {}
+    for record_id, time in sorted(arrivals, key=lambda x: x[1]):
+        if record_id not in kept or time - kept[record_id][-1] > datetime.timedelta(days=days):
+            kept.setdefault(record_id, []).append(time)
+    return {(record_id, time) for record_id, times in kept.items() for time in times}
+
+
+@pytest.mark.parametrize("cut, files_per_batch", [(1, 1), (7, 1), (7, 3)])
+def test_resent_readings_count_once_however_the_stream_is_cut(spark, scratch, cut, files_per_batch):
+    work = f"{scratch}/distinct-{cut}-{files_per_batch}"
+    draw = random.Random(12)
+    exactly = [(100, at(0)), (100, at(30)), (100, at(30) + datetime.timedelta(microseconds=1)), (101, at(5)), (101, at(5))]
+    arrivals = sorted([(draw.randrange(15), at(draw.choice([draw.randrange(300), 40]))) for _ in range(200)] + exactly, key=lambda x: x[1])
+    made = [record("D", None, None if i % 2 else float("nan"), -0.0, 0.1, i / 3, float("inf"), record_id, f"S{i}", time) for i, (record_id, time) in enumerate(arrivals)]
+    size = -(-len(made) // cut)
+    deliveries = [made[i : i + size] for i in range(0, len(made), size)]
+    # The stream is stopped after the first deliveries and started again.
+    land(spark, f"{work}/landing", deliveries[:2])
+    jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch, state_partitions=2)
+    for i, delivery in enumerate(deliveries[2:], start=2):
+        records_df(spark, delivery).coalesce(1).write.parquet(f"{work}/landing/segment={i:04d}")
+    got = jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch, state_partitions=2).collect()
+    want = kept_readings(arrivals)
+    assert len(got) == len(want) and {(r["record_id"], r["ingest_ts"]) for r in got} == want
+    stored = {str((r[0], r[13], r[2], r[5], r[7], r[8], r[9], r[10], r[11], r[12])) for r in made}
+    assert all(str(tuple(r)) in stored for r in got)

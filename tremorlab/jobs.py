@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlab.plans import (
     bursts,
     classifier,
+    cleaning,
     descriptive,
     exceedance,
     hazard,
     least_squares,
+    neighbours,
     profiles,
     quality,
     reports,
@@ -378,3 +380,50 @@ def return_levels_by_department(spark: SparkSession, tables: str) -> DataFrame:
 def aftershock_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of days with far more readings than usual per department, with their size and strongest peak."""
     return bursts.aftershock_bursts(read_records(spark, tables))
+
+
+def clean_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """One typed row per reading, copies merged and gaps filled; the table is written for later analyses."""
+    path = fresh_path(spark, "clean_readings")
+    cleaning.clean_readings(read_records(spark, tables), read_stations(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def resent_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Delivered files that only repeat an earlier file, with that file."""
+    return cleaning.resent_files(read_line_table(spark, tables))
+
+
+def station_bias(spark: SparkSession, tables: str) -> DataFrame:
+    """How much higher or lower each station reads than its neighbours on shared days."""
+    return neighbours.station_bias(read_records(spark, tables), read_stations(spark, tables))
+
+
+def hazard_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Smoothed probability of a horizontal peak above 0.2 for each quarter-degree cell with readings."""
+    return neighbours.hazard_map(read_records(spark, tables))
+
+
+def readings_with_model_in_force(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading scored by the hazard model that was saved last before it was loaded."""
+    return hazard.readings_with_model_in_force(read_records(spark, tables), read_model_coefs(spark, tables))
+
+
+def exceedance_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Exceedances by district, province, department and country, in levels that add up."""
+    return exceedance.exceedance_rollup(read_records(spark, tables))
+
+
+def monthly_mean_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each department's monthly mean moved with every later delivery cut-off."""
+    return trend.monthly_mean_revisions(read_records(spark, tables))
+
+
+def station_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """Months in which a station's recorded level jumped."""
+    return neighbours.station_level_shifts(read_records(spark, tables))
+
+
+def regional_shaking(spark: SparkSession, tables: str) -> DataFrame:
+    """Earthquakes, each with the readings and stations that recorded it."""
+    return neighbours.regional_shaking(read_records(spark, tables))

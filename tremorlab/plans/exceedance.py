@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlab.functions.peaks import above, at_least
-from tremorlab.functions.text import finite
+from tremorlab.functions.text import ascii_trim, finite
 from tremorlab.operators.moments import (
     exceedance_counts,
     mean_period_rate,
@@ -235,6 +235,26 @@ def exceedance_ranking_distinct(records: DataFrame, threshold: float = THRESHOLD
     return totals.select("department", *columns, *[f"all_{c}" for c in columns]).orderBy("place")
 
 
+def exceedance_rollup(records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Exceedances per district, province, department and for the whole country, in one table whose levels add up.
+
+    Readings are counted once per district and year; all levels are sums of these counts.
+    ``annual_rate`` is the mean of a group's own yearly fractions, not of lower levels' rates. Readings
+    without a province or district form groups of their own, with a NULL name.
+    """
+    rows = with_peaks(drop_invalid(records, measures=HORIZONTAL, date="min8"))
+    named = lambda c: F.when(ascii_trim(c) != "", ascii_trim(c)).alias(c)
+    rows = rows.select("department", named("province"), named("district"), F.substring("event_date", 1, 4).alias("year"), at_least("h", threshold).alias("flag"))
+    names = ["department", "province", "district"]
+    counts = rows.groupBy(*names, "year").agg(F.sum("flag").alias("e"), F.count(F.lit(1)).alias("n"))
+    levels = {0: "district", 1: "province", 3: "department", 7: "country"}
+    sets = [[F.col(c) for c in names[:k]] + [F.col("year")] for k in range(len(names) + 1)]
+    yearly = counts.groupingSets(sets, *names, "year").agg(F.grouping_id().alias("g"), F.sum("e").alias("e"), F.sum("n").alias("n"))
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.shiftright("g", 1).cast("int"))
+    return yearly.groupBy(level.alias("level"), *names).agg(
+        F.sum("e").alias("exceedances"), F.sum("n").alias("n_readings"), F.avg(F.col("e") / F.col("n")).alias("annual_rate"))
+
+
 # Equivalent SQL (DuckDB, over views named accel_records and stations) for the analyses above.
 
 EXCEEDANCE_ROWS_SQL = r"""
@@ -388,3 +408,20 @@ SELECT department, row_number() OVER (ORDER BY o.exceedances DESC, o.n_readings
 FROM once o JOIN every e USING (department)
 ORDER BY place
 """
+
+EXCEEDANCE_ROLLUP_SQL = r"""
+WITH r AS (
+  SELECT regexp_replace(department, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS department,
+         nullif(regexp_replace(province, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS province,
+         nullif(regexp_replace(district, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS district,
+         substr(event_date, 1, 4) AS year, CASE WHEN greatest(acc_ns, acc_ew) >= 0.2 THEN 1 ELSE 0 END AS flag
+  FROM accel_records WHERE length(event_date) >= 8 AND isfinite(acc_ns) AND isfinite(acc_ew)),
+levels AS (
+  SELECT 'country' AS level, NULL AS department, NULL AS province, NULL AS district, year, flag FROM r WHERE department <> ''
+  UNION ALL SELECT 'department', department, NULL, NULL, year, flag FROM r WHERE department <> ''
+  UNION ALL SELECT 'province', department, province, NULL, year, flag FROM r WHERE department <> ''
+  UNION ALL SELECT 'district', department, province, district, year, flag FROM r WHERE department <> ''),
+yearly AS (SELECT level, department, province, district, year, sum(flag) AS e, count(*) AS n FROM levels GROUP BY ALL)
+SELECT level, department, province, district, CAST(sum(e) AS BIGINT) AS exceedances, CAST(sum(n) AS BIGINT) AS n_readings, avg(e / n) AS annual_rate
+FROM yearly GROUP BY 1, 2, 3, 4
+"""

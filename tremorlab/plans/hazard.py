@@ -26,6 +26,7 @@ from tremorlab.operators.logistic import (
     newton_optimum,
     standardize,
 )
+from tremorlab.operators.sizing import broadcast_if_small
 from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_peaks
 from tremorlab.sources.models import latest_coefficients, read_history, write_history
 
@@ -204,6 +205,30 @@ def score_readings(records: DataFrame, beta: tuple[float, float, float], thresho
     return rows.select("record_id", p.alias("probability"), label.alias("label"))
 
 
+def readings_with_model_in_force(records: DataFrame, coefs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Score each reading with the coefficients saved last before it was loaded, so forecasts face readings they couldn't know.
+
+    Every saved row is in force from just after ``saved_at`` until the next one is saved; of several saved at
+    one moment the greatest counts. Readings loaded before any was saved keep their row, with NULL scores.
+
+    Each day of loading first gets the coefficients in force on it, so a reading
+    meets only those of its own day, however many were ever saved.
+    """
+    betas = ["beta0", "beta1", "beta2"]
+    saved = coefs.groupBy("saved_at").agg(F.max(F.struct("model_id", "iteration", *betas)).alias("model"))
+    saved = saved.withColumn("until", F.lead("saved_at").over(Window.orderBy("saved_at")))
+    rows = records.withColumn("day", F.date_trunc("day", "ingest_ts"))
+    started = F.col("saved_at") < F.col("day") + F.expr("INTERVAL 1 DAY")
+    daily = rows.select("day").distinct().join(broadcast_if_small(saved), started & (F.col("until").isNull() | (F.col("until") >= F.col("day"))))
+    in_force = (F.col("saved_at") < F.col("ingest_ts")) & (F.col("until").isNull() | (F.col("ingest_ts") <= F.col("until")))
+    scored = rows.alias("r").join(daily.alias("d"), (F.col("r.day") == F.col("d.day")) & in_force, "left")
+    z = linear_score(*[F.col(f"model.{b}") for b in betas], F.col("station_lat"), F.col("station_lon"))
+    valid = lambda names: finite(names[0]) & finite(names[1])
+    return with_peaks(scored).select(
+        "record_id", "model.model_id", "model.iteration", F.when(valid(("station_lat", "station_lon")), logistic(z)).alias("probability"),
+        F.when(valid(HORIZONTAL), above("a", threshold)).alias("label"))
+
+
 def hazard_model_evaluation(spark: SparkSession, records: DataFrame, coefs: DataFrame,
                             threshold: float = THRESHOLD) -> DataFrame:
     """Log loss, accuracy and AUC of every run's latest coefficients on the readings.
@@ -404,3 +429,14 @@ FROM steps
 WHERE iteration >= 1
 ORDER BY iteration
 """
+
+READINGS_WITH_MODEL_IN_FORCE_SQL = r"""
+WITH saved AS (
+  SELECT saved_at, max(struct_pack(m := model_id, i := iteration, b0 := beta0, b1 := beta1, b2 := beta2)) AS s FROM model_coefs GROUP BY saved_at)
+SELECT record_id, s.m AS model_id, s.i AS iteration,
+       CASE WHEN isfinite(station_lat) AND isfinite(station_lon)
+            THEN CASE WHEN s.b0 + s.b1 * station_lat + s.b2 * station_lon < -700 THEN 0.0
+                      ELSE 1 / (1 + exp(-(s.b0 + s.b1 * station_lat + s.b2 * station_lon))) END END AS probability,
+       CASE WHEN isfinite(acc_ns) AND isfinite(acc_ew) THEN CAST(greatest(abs(acc_ns), abs(acc_ew)) > 0.2 AS INTEGER) END AS label
+FROM (SELECT *, ingest_ts - INTERVAL 1 MICROSECOND AS just_before FROM accel_records) r ASOF LEFT JOIN saved ON r.just_before >= saved.saved_at
+"""

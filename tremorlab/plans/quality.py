@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorlab.functions.geo import great_circle_km
 from tremorlab.functions.text import ascii_trim, finite
 from tremorlab.operators.sizing import broadcast_if_small
 from tremorlab.sources.lines import (
@@ -90,18 +91,6 @@ def readings_outside_service(records: DataFrame, stations: DataFrame) -> DataFra
     return agg.where((F.col("n_before_open") > 0) | (F.col("n_after_close") > 0)).orderBy("station_code")
 
 
-# Mean Earth radius in kilometres, for great-circle distances.
-EARTH_RADIUS_KM = 6371.0088
-
-
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance in kilometres between two positions given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
 def station_position_drift(records: DataFrame, stations: DataFrame, tolerance_km: float = 1.0) -> DataFrame:
     """Per listed station: readings with a finite position, those recorded over ``tolerance_km`` from the
     surveyed position, and the largest offset.
