@@ -211,10 +211,10 @@ def test_resent_readings_count_once_however_the_stream_is_cut(spark, scratch, cu
     deliveries = [made[i : i + size] for i in range(0, len(made), size)]
     # The stream is stopped after the first deliveries and started again.
     land(spark, f"{work}/landing", deliveries[:2])
-    jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch, state_partitions=2)
+    jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch)
     for i, delivery in enumerate(deliveries[2:], start=2):
         records_df(spark, delivery).coalesce(1).write.parquet(f"{work}/landing/segment={i:04d}")
-    got = jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch, state_partitions=2).collect()
+    got = jobs.distinct_readings(spark, f"{work}/landing/*", f"{work}/run", files_per_batch=files_per_batch).collect()
     want = kept_readings(arrivals)
     assert len(got) == len(want) and {(r["record_id"], r["ingest_ts"]) for r in got} == want
     stored = {str((r[0], r[13], r[2], r[5], r[7], r[8], r[9], r[10], r[11], r[12])) for r in made}
