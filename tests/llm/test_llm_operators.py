@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tremorlab.llm import personal_data, weak_quality
+from tremorlab.llm import components, personal_data, weak_quality
 from tremorlab.llm.chat import ChatTemplate, format_conversations
 from tremorlab.llm.components import connected_components
 from tremorlab.llm.idcodec import HEADER_BYTES, decode_block, encode_block
@@ -204,10 +204,17 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked == {1: "mail <email> or <phone>, card <card>, host <ip>, not 1.2.3.999", 2: None, 3: "nothing here"}
 
 
-def test_components(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(1, 5), (5, 3), (7, 7)], "a long, b long")
-    got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
-    assert got == {**{i: 10 for i in range(10, 41)}, 1: 1, 5: 1, 3: 1, 7: 7}
+@pytest.mark.parametrize("task_edges", [components.TASK_EDGES, 40, 0])
+def test_components(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
+    draw = random.Random(4)
+    pairs = [(i, i + 1) for i in range(10, 40)] + [(1, 5), (5, 3), (7, 7)] + [(1000, 1000 + i) for i in range(60)] + [draw.sample(range(100, 400), 2) for _ in range(140)]
+    group = {v: {v} for pair in pairs for v in pair}
+    for a, b in pairs:
+        joined = group[a] | group[b]
+        group.update(dict.fromkeys(joined, joined))
+    got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {v: min(members) for v, members in group.items()}
 
 
 def test_quality_on_held_out_labels(spark, data_dir):
