@@ -52,9 +52,11 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of the documents' tokens lies; ``with_ids`` also returns them (little-endian unsigned 32-bit integers)."""
     pieces = token_pieces(docs, tokenizer_file or vocabulary_file("word_bpe_49k.json"))
-    pieces = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    ids = ["ids"] if with_ids else []
+    pieces = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids)
     return pack(pieces, order_by=("doc_id", "start"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlab.llm.textblocks import byte_table, lower_ascii, matches, mix, prefix_hashes, span_hashes, text_blocks, word_spans
@@ -194,15 +194,22 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["votes", "bins", "n"])
 
-    share = min(1.0, sample / counts.sum())
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1.0))
+    drawn = rows.where(in_sample(F.xxhash64("id"), sample, int(counts.sum())))
     rows = drawn.mapInArrow(examples, "votes long, bins binary, n binary").collect()  # bounded by ``sample``
+    if not rows and counts.sum() > sample:
+        raise RuntimeError("no document was drawn to train on; are the ids distinct?")
     if not rows:
         return np.zeros(FEATURES + 1)
     code = np.array([r["votes"] for r in rows])
     return fit([np.frombuffer(r["bins"], "<u2") for r in rows], [np.frombuffer(r["n"], "<u4") for r in rows], code, chance[code])
 
 
+def in_sample(key: Column, wanted: int, total: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``total``, by its 64-bit hash; always, if there are no more than wanted."""
+    bound = (1 << 63) - 1 if total <= wanted else (wanted << 63) // total
+    return F.shiftrightunsigned(key, 1) <= bound
+
+
 def _term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each word and of its longer beginnings, in lower case, the number of the word of each, and the words' documents.
 
@@ -262,8 +269,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     path = fresh_path(spark, "labelled-keys")
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
-    share = min(1.0, sample / max(distinct.count(), 1))
-    drawn = distinct.where(F.pmod("key", F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = distinct.where(in_sample(F.col("key"), sample, distinct.count()))
     path = fresh_path(spark, "labelled-texts")
     rows.join(F.broadcast(drawn), "key").select("key", "label", "text").dropDuplicates(["key"]).write.parquet(path)  # bounded by ``sample``
     texts = spark.read.parquet(path)
