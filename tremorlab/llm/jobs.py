@@ -54,10 +54,11 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = False) -> DataFrame:
     """Where each piece of the documents' tokens lies; ``with_ids`` also returns them (little-endian unsigned 32-bit integers)."""
-    pieces = token_pieces(docs, tokenizer_file or vocabulary_file("word_bpe_49k.json"))
-    ids = ["ids"] if with_ids else []
-    pieces = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids)
-    return pack(pieces, order_by=("doc_id", "start"))
+    stored = token_pieces(docs, tokenizer_file or vocabulary_file("word_bpe_49k.json"))
+    pieces = stored.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *(["piece"] if with_ids else []))
+    packed = pack(pieces, order_by=("doc_id", "start"))
+    # The ids are moved once, when all places are known.
+    return packed.join(stored.select("piece", "ids"), "piece").drop("piece") if with_ids else packed
 
 
 def archive_contents(spark: SparkSession, folder: str) -> DataFrame:

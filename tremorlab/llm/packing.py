@@ -34,8 +34,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, id_co
     """Tokenise documents, cut them to at most ``window`` ids, and store the pieces.
 
     Every document ends with ``end_id``; null text counts as empty. Returns
-    ``id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian
-    unsigned 32-bit integers), one row per piece.
+    ``id``, ``start``, ``length``, ``doc_tokens``, ``ids`` (little-endian
+    unsigned 32-bit integers) and ``piece`` (a number of its own), one row per piece.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, id_co
 
     path = fresh_path(docs.sparkSession, "token-pieces")
     id_type = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(cut, f"id {id_type}, start long, length long, doc_tokens long, ids binary").write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(cut, f"id {id_type}, start long, length long, doc_tokens long, ids binary").withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
