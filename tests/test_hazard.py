@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reading_rows import record, records_df
+from tremorlab.operators.logistic import labels_separable, newton_optimum
 from tremorlab.plans import hazard
 
 
@@ -123,6 +124,56 @@ def test_optimum_of_one_class_is_null(spark):
     assert got["beta0"] is None and got["n"] == 5
 
 
+def positions_df(spark, rows):
+    return spark.createDataFrame([(float(a), float(b), y, 1.0) for a, b, y in rows], "x1 double, x2 double, y int, w double")
+
+
+@pytest.mark.parametrize("rows, separable", [
+    ([(0, 0, 0), (1, 5, 0), (2, 1, 1), (3, -4, 1)], True),
+    ([(0, 0, 0), (1, 5, 0), (1, 5, 1), (3, 7, 1), (3, -4, 1)], True),  # one position has both labels
+    ([(0, 0, 0), (0, 0, 1), (2, 1, 0), (2, 1, 1), (1, 3, 1), (5, -4, 0)], True),  # two do, on the line between
+    ([(0, 0, 0), (0, 0, 1), (2, 1, 0), (2, 1, 1), (1, 3, 1), (1, 2, 0)], False),
+    ([(0, 0, 0), (3, 3, 0), (0, 3, 1), (3, 0, 1)], False),
+    ([(0, 0, 0), (1, 2, 1), (2, 4, 0), (3, 6, 1)], False),  # on one line, mixed
+    ([(0, 0, 0), (1, 2, 0), (2, 4, 1), (3, 6, 1)], True),  # on one line, apart
+    ([(4, 1, 0), (4, 2, 1), (4, 3, 0)], False),
+    ([(4, 1, 0), (4, 1, 1)], False),
+])
+def test_separable_labels(spark, rows, separable):
+    assert labels_separable(positions_df(spark, rows)) is separable
+
+
+def test_optimum_of_separable_labels_is_null_with_the_limit_of_the_loss(spark):
+    fit = newton_optimum(positions_df(spark, [(0, 0, 0), (1, 5, 0), (1, 5, 1), (3, 7, 1), (3, -4, 1)]))
+    assert fit["beta0"] is None and fit["beta1"] is None and fit["beta2"] is None
+    assert fit["mean_log_loss"] == pytest.approx(2 * np.log(2) / 5, abs=1e-6)
+
+
+def test_optimum_of_mixed_labels_on_one_line_is_finite(spark):
+    fit = newton_optimum(positions_df(spark, [(0, 0, 0), (1, 2, 1), (2, 4, 0), (3, 6, 1)]))
+    x = np.arange(4.0)
+    p = 1 / (1 + np.exp(-(fit["beta0"] + (fit["beta1"] + 2 * fit["beta2"]) * x)))
+    error = p - np.array([0, 1, 0, 1])
+    assert abs(error.sum()) < 1e-8 and abs((error * x).sum()) < 1e-8
+
+
+def test_separable_labels_against_every_pair_of_positions(spark):
+    rng = np.random.default_rng(5)
+    seen = set()
+    for _ in range(12):
+        rows = [(int(a), int(b), int(y)) for a, b, y in np.column_stack([rng.integers(0, 5, (6, 2)), rng.integers(0, 2, 6)])]
+        x, y = np.array([r[:2] for r in rows]), np.array([r[2] for r in rows])
+        if y.min() == y.max():
+            continue
+        # A line that separates can be turned until it holds two positions, or is upright to the step between two.
+        steps = np.array([a - b for a in x for b in x if (a != b).any()])
+        normals = np.vstack([steps, np.column_stack([-steps[:, 1], steps[:, 0]])])
+        expected = any((s := x @ u)[y == 1].min() >= s[y == 0].max() and s.max() > s.min() for u in normals)
+        assert labels_separable(positions_df(spark, rows)) == expected, rows
+        seen.add(expected)
+    assert seen == {True, False}
+
+
 def test_evaluation_auc_against_all_pairs(spark):
     df, rows = make_records(spark)
     coefs = spark.createDataFrame(

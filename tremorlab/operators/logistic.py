@@ -151,13 +151,69 @@ def mean_log_loss_expr(z: Column) -> Column:
     return F.col("w") * (softplus - F.col("y") * z)
 
 
+# Scores of standardized positions that differ by less than this count as equal.
+SCORE_TOLERANCE = 1e-10
+
+
+def labels_separable(scaled: DataFrame) -> bool:
+    """Whether some line has the rows of label 1 on one side and those of label 0 on the other.
+
+    Rows on the line itself may have both labels as long as some row is off
+    it; the logistic loss has no finite minimizer then either. That all
+    positions lie on one line doesn't count by itself. Both labels must occur.
+
+    A direction fails if some row of label 1 scores below a row of label 0;
+    the step between the worst such pair rules out half of all directions.
+    Each round tests the two ends and the middle of the range that is left in
+    one aggregate, which at least halves the range.
+    """
+    def extremes(directions: np.ndarray) -> list:
+        aggs = []
+        for u in directions:
+            row = F.struct((float(u[0]) * F.col("x1") + float(u[1]) * F.col("x2")).alias("score"), "x1", "x2")
+            one, zero = F.when(F.col("y") == 1, row), F.when(F.col("y") == 0, row)
+            aggs += [F.min(one), F.max(one), F.min(zero), F.max(zero)]
+        found = scaled.agg(*[a.alias(f"row{i}") for i, a in enumerate(aggs)]).first()
+        return [found[i:i + 4] for i in range(0, len(aggs), 4)]
+
+    steps, directions = np.zeros((0, 2)), np.eye(2)
+    for _ in range(40):
+        failed = []
+        for lowest_one, highest_one, lowest_zero, highest_zero in extremes(directions):
+            if lowest_one["score"] < highest_zero["score"] - SCORE_TOLERANCE:
+                step = np.array([lowest_one["x1"] - highest_zero["x1"], lowest_one["x2"] - highest_zero["x2"]])
+                failed.append(step / np.linalg.norm(step))
+            elif highest_one["score"] - lowest_zero["score"] > SCORE_TOLERANCE:
+                return True
+        if not failed or len(directions) == 1:
+            return False
+        steps = np.vstack([steps, *failed])
+        across = np.column_stack([-steps[:, 1], steps[:, 0]])
+        ends = np.array([u for u in np.vstack([across, -across]) if (steps @ u >= -SCORE_TOLERANCE).all()])
+        if not len(ends):
+            return False
+        pair = np.array([ends[0], ends[np.argmin(ends @ ends[0])]])
+        middle = pair.sum(axis=0)
+        if np.linalg.norm(middle) <= SCORE_TOLERANCE:
+            middle = steps.sum(axis=0)
+        length = np.linalg.norm(middle)
+        if np.linalg.norm(pair[0] - pair[1]) <= SCORE_TOLERANCE:
+            directions = pair[:1]
+        else:
+            directions = np.vstack([pair, middle / length]) if length > SCORE_TOLERANCE else pair
+    return False
+
+
 def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> dict:
     """Maximum-likelihood coefficients by Newton's method on standardized features.
 
     Returns beta0..beta2 on the original scale, the mean log loss and n. The
-    coefficients are None when the labels are all equal or separable (the loss
-    has no finite minimizer). Each iteration aggregates the gradient and the
-    3×3 Hessian over the compact table; only those 9 numbers reach the driver.
+    coefficients are None when the labels are all equal or separable: the loss
+    has no finite minimizer then, and the value it tends to is returned.
+    Positions that all lie on one line have many minimizers; the one with the
+    smallest coefficients is returned. Each iteration aggregates the gradient
+    and the 3×3 Hessian over the compact table; only those 9 numbers reach the
+    driver.
     """
     totals = compact.agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("pos")).first()
     n = totals["n"] or 0.0
@@ -165,8 +221,11 @@ def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12)
     result = {"beta0": None, "beta1": None, "beta2": None, "mean_log_loss": None, "n": int(n)}
     if n == 0:
         return result
+    if pos == 0 or pos == n:
+        return result | {"mean_log_loss": 0.0}
     scaled, (m1, s1, m2, s2) = standardize(compact)
     scaled = materialize(scaled)
+    separable = labels_separable(scaled)
     b = np.zeros(3)
 
     def loss_at(v: np.ndarray) -> float:
@@ -174,10 +233,7 @@ def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12)
         return scaled.agg(F.sum(mean_log_loss_expr(z))).first()[0] / n
 
     current = loss_at(b)
-    separable = pos == 0 or pos == n
     for _ in range(max_iter):
-        if separable:
-            break
         z = linear_score(*[F.lit(float(c)) for c in b])
         p = logistic(z)
         wv = F.col("w") * p * (F.lit(1.0) - p)
@@ -186,18 +242,10 @@ def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12)
         aggs += [F.sum(wv * x[i] * x[j]) for i in range(3) for j in range(i, 3)]
         row = scaled.agg(*aggs).first()
         g = np.array(row[:3], dtype=float)
-        h_up = list(row[3:])
         H = np.zeros((3, 3))
-        k = 0
-        for i in range(3):
-            for j in range(i, 3):
-                H[i, j] = H[j, i] = h_up[k]
-                k += 1
-        try:
-            step = np.linalg.solve(H + 1e-300 * np.eye(3), g)
-        except np.linalg.LinAlgError:
-            separable = True
-            break
+        H[np.triu_indices(3)] = row[3:]
+        H += np.triu(H, 1).T
+        step = np.linalg.lstsq(H, g, rcond=1e-13)[0]
         t = 1.0
         while True:
             cand = b - t * step
@@ -205,11 +253,9 @@ def newton_optimum(compact: DataFrame, max_iter: int = 100, tol: float = 1e-12)
             if new <= current + 1e-15 or t < 1e-8:
                 break
             t /= 2
+        gained = current - new
         b, moved, current = cand, float(np.max(np.abs(t * step))), new
-        if np.max(np.abs(b)) > 1e6 or current < 1e-12:
-            separable = True
-            break
-        if moved < tol * (1.0 + float(np.max(np.abs(b)))):
+        if moved < tol * (1.0 + float(np.max(np.abs(b)))) or (separable and gained < 1e-9):
             break
     result["mean_log_loss"] = float(current)
     if separable:
