@@ -143,6 +143,11 @@ def test_id_blocks_round_trip_and_detect_damage():
         assert (decode_block(block[:HEADER_BYTES], block[HEADER_BYTES:]) == ids).all()
     with pytest.raises(ValueError):
         decode_block(block[:HEADER_BYTES], block[HEADER_BYTES:-1] + b"\x99")
+    for at in range(HEADER_BYTES):
+        header = bytearray(block[:HEADER_BYTES])
+        header[at] ^= 1
+        with pytest.raises(ValueError):
+            decode_block(bytes(header), block[HEADER_BYTES:])
 
 
 def test_plan_uses_every_piece_once():

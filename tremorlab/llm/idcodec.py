@@ -17,46 +17,54 @@ import zlib
 
 import numpy as np
 
-_HEADER = struct.Struct("<4sIIIII")  # magic, ids, lanes, alphabet, payload bytes, crc32 of all that follows
-_MAGIC = b"TIB1"
-HEADER_BYTES = _HEADER.size
+_FIELDS = struct.Struct("<4sIIII")  # magic, ids, lanes, alphabet, payload bytes; then the crc32 of these and the payload
+_MAGIC = b"TIB2"
+HEADER_BYTES = _FIELDS.size + 4
 _U = np.uint64
 _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 _PAIR_BITS, _SINGLE_BITS = 18, 16
 _STEPS = 256
+_EARLY_STEPS = 8
 
 
 class _Model:
     """Adaptive odds of the next id, given the two ids before it in each lane."""
 
     def __init__(self, alphabet: int, lanes: int):
-        self.guess = np.zeros((1 << _PAIR_BITS) + (1 << _SINGLE_BITS), np.int32)
-        self.trust = np.zeros(len(self.guess), np.int8)
+        # Each slot holds a guess and, in the two lowest bits, how far it is trusted.
+        self.slots = np.zeros((1 << _PAIR_BITS) + (1 << _SINGLE_BITS), np.int32)
         self.outcomes = np.tile(np.array([1, 1, 2], np.int64), (32, 1))
         self.frequency = np.ones(alphabet, np.int64)
+        self.cumulative = np.arange(alphabet + 1, dtype=np.uint64)
+        self.step, self.missed = 0, []
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
     def predict(self) -> None:
-        """Set both guesses, the bounds of the three outcomes, and the cumulative frequencies."""
+        """Set both guesses and the bounds of the three outcomes, as places in one flat table."""
         self.pair = ((self.last * 0x2545F491 + self.before * 0x9E3779B1) >> 7) & ((1 << _PAIR_BITS) - 1)
         self.single = (self.last & ((1 << _SINGLE_BITS) - 1)) + (1 << _PAIR_BITS)
-        self.first, self.second = self.guess[self.pair], self.guess[self.single]
-        self.first_trust, self.second_trust = self.trust[self.pair], self.trust[self.single]
-        self.kind = self.first_trust * 8 + self.second_trust * 2 + (self.first == self.second)
+        self.by_pair, self.by_single = self.slots.take(self.pair), self.slots.take(self.single)
+        self.first, self.second = self.by_pair >> 2, self.by_single >> 2
+        kind = (self.by_pair & 3) * 8 + (self.by_single & 3) * 2 + (self.first == self.second)
         bounds = np.zeros((32, 4), np.uint64)
         np.cumsum(self.outcomes, axis=1, out=bounds[:, 1:], dtype=np.uint64)
-        self.bounds, self.total = bounds, bounds[:, 3][self.kind]
-        self.cumulative = np.zeros(len(self.frequency) + 1, np.uint64)
-        np.cumsum(self.frequency, out=self.cumulative[1:], dtype=np.uint64)
+        self.bounds, self.at = bounds.ravel(), kind.astype(np.int64) * 4
+        self.total = self.bounds.take(self.at + 3)
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray, missed: np.ndarray) -> None:
-        self.outcomes += np.bincount(self.kind * 3 + outcome, minlength=96).reshape(32, 3)
-        self.frequency += np.bincount(missed, minlength=len(self.frequency)) * 8
-        for slots, guess, trust in ((self.pair, self.first, self.first_trust), (self.single, self.second, self.second_trust)):
-            right = guess == ids
-            self.guess[slots] = np.where(right | (trust > 0), guess, ids)
-            self.trust[slots] = np.where(right, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
+        self.outcomes += np.bincount(self.at + outcome, minlength=128).reshape(32, 4)[:, :3]
+        fresh = ids.astype(np.int32) << 2
+        for places, slot, guess in ((self.pair, self.by_pair, self.first), (self.single, self.by_single, self.second)):
+            trust = slot & 3
+            self.slots[places] = np.where(guess == ids, slot + (trust < 3), np.where(trust > 0, slot - 1, fresh))
         self.before, self.last = self.last, ids
+        # Counting over the whole alphabet is dear, so later steps do it together.
+        self.step += 1
+        self.missed.append(missed)
+        if self.step < _EARLY_STEPS or self.step % _EARLY_STEPS == 0:
+            self.frequency += np.bincount(np.concatenate(self.missed), minlength=len(self.frequency)) * 8
+            np.cumsum(self.frequency, out=self.cumulative[1:], dtype=np.uint64)
+            self.missed = []
 
 
 def _shape(n: int) -> tuple[int, int]:
@@ -68,7 +76,8 @@ def _shape(n: int) -> tuple[int, int]:
 class _Encoder:
     def __init__(self, lanes: int, steps: int):
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, _U(0xFFFFFFFFFFFFFFFF))
-        self.words = np.zeros((lanes, 5 * steps + 4), "<u2")
+        # One column per lane: lanes advance at about the same pace, so a step writes into few rows.
+        self.words = np.zeros((5 * steps + 4, lanes), "<u2")
         self.used = np.zeros(lanes, np.int64)
 
     def put(self, lanes, start: np.ndarray, size: np.ndarray, total) -> None:
@@ -85,25 +94,26 @@ class _Encoder:
                 break
             active, a, w = active[move], a[move], np.where(short, (~a + _U(1)) & (_BOTTOM - _U(1)), w)[move]
             target = at[active]
-            self.words[target, self.used[target]] = a >> _U(48)
+            self.words[self.used[target], target] = a >> _U(48)
             self.used[target] += 1
             low[active], width[active] = a << _U(16), w << _U(16)
         self.low[lanes], self.range[lanes] = low, width
 
     def finish(self) -> bytes:
         value = self.low + (_BOTTOM - _U(1))
-        rows = np.arange(len(value))
+        lanes = np.arange(len(value))
         for shift in (48, 32):
-            self.words[rows, self.used] = (value >> _U(shift)) & _U(0xFFFF)
+            self.words[self.used, lanes] = (value >> _U(shift)) & _U(0xFFFF)
             self.used += 1
-        inside = np.arange(self.words.shape[1]) < self.used[:, None]
-        return self.used.astype("<u2").tobytes() + self.words[inside].tobytes()
+        words = self.words[: self.used.max()].T
+        inside = np.arange(words.shape[1]) < self.used[:, None]
+        return self.used.astype("<u2").tobytes() + words[inside].tobytes()
 
 
 class _Decoder:
     def __init__(self, lanes: int, payload: bytes):
         used = np.frombuffer(payload, "<u2", lanes).astype(np.int64)
-        self.words = np.concatenate([np.frombuffer(payload, "<u2", offset=2 * lanes), np.zeros(8, np.uint16)]).astype(np.uint64)
+        self.words = np.concatenate([np.frombuffer(payload, "<u2", offset=2 * lanes), np.zeros(8, np.uint16)])
         self.next, self.end = np.cumsum(used) - used, np.cumsum(used)
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, _U(0xFFFFFFFFFFFFFFFF))
         self.code = np.zeros(lanes, np.uint64)
@@ -113,7 +123,7 @@ class _Decoder:
     def _word(self, lanes: np.ndarray) -> np.ndarray:
         at = self.next[lanes]
         self.next[lanes] = at + 1
-        return np.where(at < self.end[lanes], self.words[np.minimum(at, len(self.words) - 1)], _U(0))
+        return np.where(at < self.end[lanes], self.words[np.minimum(at, len(self.words) - 1)], 0).astype(np.uint64)
 
     def target(self, lanes, total) -> np.ndarray:
         self.width = self.range[lanes] // total
@@ -147,20 +157,22 @@ def encode_block(ids: np.ndarray) -> bytes:
     for now in grid:
         model.predict()
         outcome = np.where(now == model.first, 0, np.where(now == model.second, 1, 2))
-        start = model.bounds[model.kind, outcome]
-        coder.put(slice(None), start, model.bounds[model.kind, outcome + 1] - start, model.total)
+        chosen = model.at + outcome
+        start = model.bounds.take(chosen)
+        coder.put(slice(None), start, model.bounds.take(chosen + 1) - start, model.total)
         other = np.flatnonzero(outcome == 2)
         missed = now[other]
         start = model.cumulative[missed]
         coder.put(other, start, model.cumulative[missed + 1] - start, model.cumulative[-1])
         model.learn(now, outcome, missed)
     payload = coder.finish()
-    return _HEADER.pack(_MAGIC, len(ids), lanes, alphabet, len(payload), zlib.crc32(payload)) + payload
+    fields = _FIELDS.pack(_MAGIC, len(ids), lanes, alphabet, len(payload))
+    return fields + struct.pack("<I", zlib.crc32(payload, zlib.crc32(fields))) + payload
 
 
 def payload_size(header: bytes) -> int:
     """Bytes that follow a block's header."""
-    magic, *_, size, _ = _HEADER.unpack(header)
+    magic, *_, size = _FIELDS.unpack_from(header)
     if magic != _MAGIC:
         raise ValueError("not a block of token ids")
     return size
@@ -168,8 +180,8 @@ def payload_size(header: bytes) -> int:
 
 def decode_block(header: bytes, payload: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if its checksum doesn't match."""
-    _, n, lanes, alphabet, _, checksum = _HEADER.unpack(header)
-    if zlib.crc32(payload) != checksum:
+    _, n, lanes, alphabet, _ = _FIELDS.unpack_from(header)
+    if struct.pack("<I", zlib.crc32(payload, zlib.crc32(header[:_FIELDS.size]))) != header[_FIELDS.size:]:
         raise ValueError("damaged block of token ids")
     _, steps = _shape(n)
     model, coder = _Model(alphabet, lanes), _Decoder(lanes, payload)
@@ -177,10 +189,10 @@ def decode_block(header: bytes, payload: bytes) -> np.ndarray:
     for step in range(steps):
         model.predict()
         target = coder.target(slice(None), model.total)
-        bounds = model.bounds[model.kind]
-        outcome = (target >= bounds[:, 1]).astype(np.int64) + (target >= bounds[:, 2])
-        start = model.bounds[model.kind, outcome]
-        coder.take(slice(None), start, model.bounds[model.kind, outcome + 1] - start)
+        outcome = (target >= model.bounds.take(model.at + 1)).astype(np.int64) + (target >= model.bounds.take(model.at + 2))
+        chosen = model.at + outcome
+        start = model.bounds.take(chosen)
+        coder.take(slice(None), start, model.bounds.take(chosen + 1) - start)
         now = np.where(outcome == 0, model.first, model.second).astype(np.int64)
         other = np.flatnonzero(outcome == 2)
         missed = np.searchsorted(model.cumulative, coder.target(other, model.cumulative[-1]), "right") - 1
