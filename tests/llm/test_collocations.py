@@ -51,9 +51,9 @@ def rows():
     return [(t, draw.choice(["en", "en", "es", None, "und"])) for t in texts]
 
 
-@pytest.mark.parametrize("slots, gathered", [(1 << 24, 2_000_000), (16, 50)])
+@pytest.mark.parametrize("slots, gathered", [(1 << 24, 2_000_000), (16, 50), (1 << 10, 50)])
 def test_every_phrase_counted(spark, rows, monkeypatch, slots, gathered):
-    # With few places in the table, phrases share them all the time.
+    # With few places in the table, phrases share them all the time; with some more, only some phrases do.
     monkeypatch.setattr(collocations, "SLOTS", slots)
     monkeypatch.setattr(collocations, "GATHERED", gathered)
     monkeypatch.setattr(collocations, "SPELLED", slots)

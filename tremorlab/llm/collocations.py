@@ -85,7 +85,8 @@ class _Block:
             longer, steps = np.zeros_like(keys), np.full(len(keys), NEVER, np.uint8)
             longer[at] = mix(keys[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + length - 1])
             keys = longer
-            steps[at] = _steps(table, keys[at])
+            # Shared places may name a step at which the phrase itself was not counted yet.
+            steps[at] = np.maximum(_steps(table, keys[at]), start)
             yield length, at, keys[at], start, steps[at]
 
     def spell(self, first: int, length: int) -> str:
