@@ -18,7 +18,7 @@ from tremorlab.llm.order_minhash import likeness, with_fingerprint
 from tremorlab.llm.packing import pack, plan_sequences, token_pieces
 from tremorlab.llm.phrase_index import build_index, find_phrases
 from tremorlab.llm.repeated_passages import remove_repeats, with_shards
-from tremorlab.llm.shingle_join import link_documents
+from tremorlab.llm.shingle_join import asked_for, link_documents
 from tremorlab.llm.tokenfiles import read_token_files, write_token_files
 from tremorlab.llm.tokens import PieceTokenizer
 from tremorlab.llm.warc import read_warc, write_warc
@@ -83,6 +83,13 @@ def test_links_equal_brute_force(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_only_texts_asked_for_are_joined(spark):
+    rows = spark.range(20_000).selectExpr("id", "concat('text ', id) AS text")
+    kept = {r["id"]: r["text"] for r in asked_for(rows, spark.range(0, 20_000, 50)).collect()}
+    assert all(kept[i] == f"text {i}" for i in range(0, 20_000, 50))
+    assert len(kept) < 500
+
+
 def without_repeats(texts):
     """By brute force, the bytes of each text that no earlier string of 100 bytes covers."""
     seen, want = set(), {}
