@@ -31,3 +31,20 @@ def test_split_keeps_copies_of_a_record_together(spark):
     train, test = classifier.split_by_record(classifier.classifier_rows(records_df(spark, rows)))
     shared = train.select("record_id").intersect(test.select("record_id")).count()
     assert shared == 0 and train.count() + test.count() == 300
+
+
+def test_trees_learn_many_readings_alike_as_one_weighted_row(spark, monkeypatch):
+    learnt = []
+
+    class Watched(classifier.GBTClassifier):
+        def _fit(self, dataset):
+            learnt.append(dataset.count())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(classifier, "GBTClassifier", Watched)
+    monkeypatch.setattr(classifier, "SINGLE_READINGS", 1_000, raising=False)
+    # Made up for the test: two stations and two months, so eight kinds of readings with their labels.
+    rows = [record("NORTE", f"20210{1 + i % 2}15", -5.0 - i // 2 % 2, -70.0, 0.1, 0.3 if i % 3 else 0.1, 0.05, i) for i in range(2000)]
+    result = classifier.hazard_location_classifier(spark, records_df(spark, rows), max_iter=2).collect()
+    assert [r["n_train"] + r["n_test"] for r in result] == [2000, 2000]
+    assert learnt == [8]

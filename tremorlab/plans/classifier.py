@@ -7,14 +7,20 @@ from position, calendar month, day of year, year and hour; the baseline is a
 logistic regression on position alone, the model family of the hazard
 recurrence. Both are scored on the held-out readings with area under the ROC
 curve, accuracy and log loss, all computed by distributed aggregates.
+
+Trees pass over their rows hundreds of times but tell values apart only by
+bin, so in a large table readings alike in all bins are counted first and
+learnt as one weighted row. There are only so many such rows, however many readings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,12 @@ from tremorlab.plans.readings import HORIZONTAL, THRESHOLD, drop_invalid, with_p
 
 POSITION_FEATURES = ("station_lat", "station_lon")
 DATE_FEATURES = ("year", "month", "day_of_year", "hour")
+# Features of many values, learnt by bin; as many bins as the trees tell apart.
+BINNED = (*POSITION_FEATURES, "day_of_year")
+BINNED_FEATURES = (*(f"{name}_bin" for name in BINNED), "year", "month", "hour")
+BINS = 32
+# Up to so many training readings are learnt one by one.
+SINGLE_READINGS = 1_000_000
 CLIP = 1e-15
 
 
@@ -50,19 +62,25 @@ def split_by_record(rows: DataFrame, held_out: float = 0.2, seed: int = 7) -> tu
     return rows.where(share >= held_out), rows.where(share < held_out)
 
 
+def counted(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per distinct features and label, with the number of readings ``n``."""
+    return rows.groupBy(*features, "label").agg(F.count(F.lit(1)).alias("n"))
+
+
 def held_out_scores(predictions: DataFrame, model: str, n_train: int) -> DataFrame:
-    """n, AUC, accuracy and log loss of one model on the held-out predictions."""
+    """n, AUC, accuracy and log loss of one model on the held-out predictions, each standing for ``n`` readings."""
     p = vector_to_array("probability")[1]
-    scored = predictions.select("label", p.alias("p"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label",
+    scored = predictions.select("label", p.alias("p"), F.col("n").cast("double").alias("weight"), "n")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", weightCol="weight",
                                         metricName="areaUnderROC").evaluate(scored)
     clipped = F.least(F.lit(1.0 - CLIP), F.greatest(F.lit(CLIP), F.col("p")))
     loss = -(F.col("label") * F.log(clipped) + (1 - F.col("label")) * F.log(1 - clipped))
+    mean = lambda value: F.sum(value * F.col("n")) / F.sum("n")
     stats = scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg(loss).alias("log_loss"),
-        F.avg("label").alias("positive_rate"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
+        mean(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("accuracy"),
+        mean(loss).alias("log_loss"),
+        mean(F.col("label")).alias("positive_rate"),
     )
     return stats.select(
         F.lit(model).alias("model"), F.lit(n_train).cast("long").alias("n_train"), "n_test",
@@ -73,27 +91,35 @@ def held_out_scores(predictions: DataFrame, model: str, n_train: int) -> DataFra
 def hazard_location_classifier(spark: SparkSession, records: DataFrame, threshold: float = THRESHOLD,
                                max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> DataFrame:
     """Held-out quality of boosted trees on position and date against logistic regression on position."""
-    rows = classifier_rows(records, threshold)
-    train, test = split_by_record(rows, seed=seed)
-    train = train.persist()
+    rows = classifier_rows(records, threshold).persist()
     try:
-        n_train = train.count()
-        if n_train == 0 or train.select("label").distinct().count() < 2:
+        train, test = split_by_record(rows, seed=seed)
+        labels = train.groupBy("label").count().collect()
+        n_train = sum(row["count"] for row in labels)
+        if len(labels) < 2:
             schema = ("model string, n_train bigint, n_test bigint, auc double, accuracy double, "
                       "log_loss double, positive_rate double")
             return spark.createDataFrame([], schema)
+        if n_train <= SINGLE_READINGS:
+            tree_features, for_trees = (*POSITION_FEATURES, *DATE_FEATURES), lambda side: side.withColumn("n", F.lit(1))
+            tree_rows = for_trees(train)
+        else:
+            bins = QuantileDiscretizer(inputCols=list(BINNED), outputCols=[f"{name}_bin" for name in BINNED], numBuckets=BINS).fit(train)
+            tree_features, for_trees = BINNED_FEATURES, lambda side: counted(bins.transform(side), BINNED_FEATURES)
+            tree_rows = materialize(for_trees(train))
+        by_position = lambda side: counted(side, POSITION_FEATURES)
         trees = Pipeline(stages=[
-            VectorAssembler(inputCols=[*POSITION_FEATURES, *DATE_FEATURES], outputCol="features"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                          subsamplingRate=0.8, seed=seed),
-        ]).fit(train)
+            VectorAssembler(inputCols=list(tree_features), outputCol="features"),
+            GBTClassifier(featuresCol="features", labelCol="label", weightCol="n", maxIter=max_iter, maxDepth=max_depth,
+                          maxBins=BINS, subsamplingRate=0.8, seed=seed),
+        ]).fit(tree_rows)
         linear = Pipeline(stages=[
             VectorAssembler(inputCols=list(POSITION_FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
-        ]).fit(train)
-        out = held_out_scores(trees.transform(test), "boosted_trees_position_date", n_train).unionByName(
-            held_out_scores(linear.transform(test), "logistic_position", n_train))
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=100, regParam=0.0),
+        ]).fit(materialize(by_position(train)))
+        out = held_out_scores(trees.transform(for_trees(test)), "boosted_trees_position_date", n_train).unionByName(
+            held_out_scores(linear.transform(by_position(test)), "logistic_position", n_train))
         return materialize(out).orderBy(F.desc("auc"))
     finally:
-        train.unpersist()
+        rows.unpersist()
