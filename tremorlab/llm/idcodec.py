@@ -76,6 +76,7 @@ def _shape(n: int) -> tuple[int, int]:
 class _Encoder:
     def __init__(self, lanes: int, steps: int):
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, _U(0xFFFFFFFFFFFFFFFF))
+        self.every = np.arange(lanes)
         # One column per lane: lanes advance at about the same pace, so a step writes into few rows.
         self.words = np.zeros((5 * steps + 4, lanes), "<u2")
         self.used = np.zeros(lanes, np.int64)
@@ -83,20 +84,22 @@ class _Encoder:
     def put(self, lanes, start: np.ndarray, size: np.ndarray, total) -> None:
         low, width = self.low[lanes], self.range[lanes] // total
         low, width = low + width * start, width * size
-        active = np.arange(len(low))
-        at = np.arange(len(self.low))[lanes]
+        at, active, a, w = self.every[lanes], None, low, width
         while True:
-            a, w = low[active], width[active]
             same = (a ^ (a + w)) < _TOP
-            short = ~same & (w < _BOTTOM)
-            move = same | short
-            if not move.any():
+            move = np.flatnonzero(same | (w < _BOTTOM))
+            if not len(move):
                 break
-            active, a, w = active[move], a[move], np.where(short, (~a + _U(1)) & (_BOTTOM - _U(1)), w)[move]
+            a, w, same = a[move], w[move], same[move]
+            # Only lanes that put out a word are looked at again.
+            active = move if active is None else active[move]
+            w = np.where(same, w, (~a + _U(1)) & (_BOTTOM - _U(1)))
             target = at[active]
-            self.words[self.used[target], target] = a >> _U(48)
-            self.used[target] += 1
-            low[active], width[active] = a << _U(16), w << _U(16)
+            used = self.used[target]
+            self.words[used, target] = a >> _U(48)
+            self.used[target] = used + 1
+            a, w = a << _U(16), w << _U(16)
+            low[active], width[active] = a, w
         self.low[lanes], self.range[lanes] = low, width
 
     def finish(self) -> bytes:
@@ -116,9 +119,10 @@ class _Decoder:
         self.words = np.concatenate([np.frombuffer(payload, "<u2", offset=2 * lanes), np.zeros(8, np.uint16)])
         self.next, self.end = np.cumsum(used) - used, np.cumsum(used)
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, _U(0xFFFFFFFFFFFFFFFF))
+        self.every = np.arange(lanes)
         self.code = np.zeros(lanes, np.uint64)
         for _ in range(4):
-            self.code = (self.code << _U(16)) | self._word(np.arange(lanes))
+            self.code = (self.code << _U(16)) | self._word(self.every)
 
     def _word(self, lanes: np.ndarray) -> np.ndarray:
         at = self.next[lanes]
@@ -131,17 +135,17 @@ class _Decoder:
 
     def take(self, lanes, start: np.ndarray, size: np.ndarray) -> None:
         low, width, code = self.low[lanes] + self.width * start, self.width * size, self.code[lanes]
-        active = np.arange(len(low))
-        at = np.arange(len(self.low))[lanes]
+        at, active, a, w = self.every[lanes], None, low, width
         while True:
-            a, w = low[active], width[active]
             same = (a ^ (a + w)) < _TOP
-            short = ~same & (w < _BOTTOM)
-            move = same | short
-            if not move.any():
+            move = np.flatnonzero(same | (w < _BOTTOM))
+            if not len(move):
                 break
-            active, a, w = active[move], a[move], np.where(short, (~a + _U(1)) & (_BOTTOM - _U(1)), w)[move]
-            low[active], width[active] = a << _U(16), w << _U(16)
+            a, w, same = a[move], w[move], same[move]
+            active = move if active is None else active[move]
+            w = np.where(same, w, (~a + _U(1)) & (_BOTTOM - _U(1)))
+            a, w = a << _U(16), w << _U(16)
+            low[active], width[active] = a, w
             code[active] = (code[active] << _U(16)) | self._word(at[active])
         self.low[lanes], self.range[lanes], self.code[lanes] = low, width, code
 
