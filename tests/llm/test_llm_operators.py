@@ -157,6 +157,18 @@ def test_id_blocks_round_trip_and_detect_damage():
             decode_block(bytes(header), block[HEADER_BYTES:])
 
 
+def test_coding_takes_one_pass_a_number(monkeypatch):
+    # Hard to guess, so that lanes put out words all the time.
+    ids = np.random.default_rng(4).integers(0, 70_000, 256 * 300)
+    passes, find = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda x: passes.append(len(x)) or find(x))
+    block = encode_block(ids)
+    coding = len(passes)
+    assert (decode_block(block[:HEADER_BYTES], block[HEADER_BYTES:]) == ids).all()
+    # A step codes two numbers, an outcome and an id, and looks once for the lanes of the second.
+    assert coding <= 3 * 256 and len(passes) - coding <= 3 * 256
+
+
 def test_plan_uses_every_piece_once():
     histogram = np.bincount(np.random.default_rng(3).integers(1, 65, 5000), minlength=65)
     plan = plan_sequences(histogram)

@@ -23,7 +23,7 @@ from tremorlab.llm.storage import committed_file, open_file
 from tremorlab.llm.tokens import piece_tokenizer, with_end_ids
 from tremorlab.session import fresh_path
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 _TABLE = struct.Struct("<4sIII")  # magic, bytes, crc32, coded blocks that follow
 
 
