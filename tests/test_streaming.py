@@ -152,6 +152,14 @@ def test_line_quarantine_from_raw_csv_files(spark, work):
     assert again.count() == 4
 
 
+def test_only_rejected_lines_carry_their_text(spark):
+    lines = spark.createDataFrame([
+        ("a.csv", 1, "1,2,LIMA,x,x,20210101,x,S1,1,2,0.1,0.2,0.3"), ("a.csv", 2, "1,2,LIMA"),
+    ], "file_name string, line_no int, line string")
+    found = updates.line_status(lines).orderBy("line_no").collect()
+    assert [(r["status"], r["line"]) for r in found] == [("kept", None), ("short", "1,2,LIMA")]
+
+
 def test_line_table_stream_schema_matches_line_table():
     assert [f.name for f in LINES_SCHEMA.fields] == ["file_name", "received_ts", "line_no", "line"]
 
