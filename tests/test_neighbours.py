@@ -104,3 +104,36 @@ def test_shaking_follows_the_strongest_reading(spark):
         rows.append(tuple(r))
     got = {r["record_id"]: (r["event_ts"].second, r["max_abs_peak"], r["n_readings"], r["n_stations"]) for r in regional_shaking(records_df(spark, rows)).collect()}
     assert got == {4: (50, 5.0, 5, 5), 80: (10, 9.0, 2, 1), 92: (0, 0.5, 1, 0)}
+
+
+def shaken(*readings):
+    """Rows at one minute from ``id, second, lat, peak, station``."""
+    rows = []
+    for i, second, lat, peak, code in readings:
+        r = list(record("X", "20210101", lat, 0.0, 0.0, peak, 0.0, i, code))
+        r[6] = f"0000{second:02d}"
+        rows.append(tuple(r))
+    return rows
+
+
+def catalogue(spark, rows):
+    return sorted(tuple(r) for r in regional_shaking(records_df(spark, rows)).select("record_id", "max_abs_peak", "n_readings", "n_stations").collect())
+
+
+def test_shaking_counts_stations_of_one_position_and_repeated_ids(spark):
+    # Two stations share a position and a second, one of them reads twice, and id 3 comes again with a weaker peak.
+    rows = shaken((1, 5, 0.0, 1.0, "A"), (2, 5, 0.0, 2.0, "B"), (3, 5, 0.0, 0.5, "A"), (3, 50, 0.0, 0.1, "C"), (4, 30, 1.0, 2.0, "A"), (5, 30, 1.0, 0.2, None))
+    assert catalogue(spark, rows) == [(2, 2.0, 5, 2)]
+
+
+def test_shaking_needs_an_id_to_be_named_after(spark):
+    # The weaker reading without an id counts; readings that end at one without an id are left out.
+    assert catalogue(spark, shaken((None, 5, 0.0, 1.0, "A"), (2, 6, 0.0, 2.0, "B"), (3, 7, 40.0, 1.0, "C"))) == [(2, 2.0, 2, 2), (3, 1.0, 1, 1)]
+    assert catalogue(spark, shaken((None, 5, 0.0, 3.0, "A"), (2, 6, 0.0, 2.0, "B"), (3, 7, 40.0, 1.0, "C"))) == [(3, 1.0, 1, 1)]
+
+
+def test_shaking_shuffles_readings_once_to_their_earthquake(spark):
+    events = regional_shaking(records_df(spark, shaken((1, 5, 0.0, 1.0, "A"), (2, 6, 0.0, 2.0, "B"))))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    # One for the readings, and one for the few that follow another.
+    assert plan.count("Exchange hashpartitioning") <= 2

regional_shaking: shuffle each reading fewer times

Symptom: regional_shaking wrote and read 816 MB of shuffle for a 0.07 GB table of 1.8 million readings.
Evidence: the near-spot join copied every spot 3.2 times (194 MB), and four rounds of pointers plus three final joins and groupings sent all readings again, though 9 in 10 have no stronger reading near them.
Fix: cells of the join are twice as wide, so 2.2 copies are sent; only spots with a stronger neighbour keep a pointer; spots carry their station and count, so one grouping by earthquake replaces the joins back to the readings.
Effect: at 1 GB of input CPU 1340 -> 1225 s, shuffle 8.83 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 8540 -> 6797 s, shuffle 58.89 -> 38.14 GB, spill 17.88 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1258 -> 621 MB; with hot keys, at 1 GB of input CPU 1223 -> 1056 s, shuffle 8.84 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -26,21 +26,24 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radi
     return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def _cube(lat: str, lon: str, reach_km: float, shift: int = 0) -> list[Column]:
-    """Numbers of the cube that lies ``shift`` reaches farther along each axis; cubes are four reaches wide."""
+def _cube(lat: str, lon: str, reach_km: float, reaches: int, shift: int = 0) -> list[Column]:
+    """Numbers of the cube that lies ``shift`` reaches farther along each axis; cubes are ``reaches`` reaches wide."""
     p, q = F.radians(lat), F.radians(lon)
     # A little wider than asked, so that rounding can't hide a near position.
     reach = reach_km * 1.000001 + 1e-6
-    return [F.floor((SPHERE_KM * x + shift * reach) / (4 * reach)).cast("int") for x in (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p))]
+    return [F.floor((SPHERE_KM * x + shift * reach) / (reaches * reach)).cast("int") for x in (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p))]
 
 
-def with_cube(df: DataFrame, lat: str, lon: str, reach_km: float, name: str = "cube") -> DataFrame:
+def with_cube(df: DataFrame, lat: str, lon: str, reach_km: float, name: str = "cube", reaches: int = 4) -> DataFrame:
     """Add the cube of space that a position lies in."""
-    return df.withColumn(name, F.concat_ws(":", *_cube(lat, lon, reach_km)))
+    return df.withColumn(name, F.concat_ws(":", *_cube(lat, lon, reach_km, reaches)))
 
 
-def with_near_cubes(df: DataFrame, lat: str, lon: str, reach_km: float, name: str = "cube") -> DataFrame:
-    """Repeat each row for every cube within reach of its position: 8 at most, between 3 and 4 on average."""
-    ends = {f"_{axis}{end}": c for end, shift in ((0, -1), (1, 1)) for axis, c in zip("xyz", _cube(lat, lon, reach_km, shift))}
+def with_near_cubes(df: DataFrame, lat: str, lon: str, reach_km: float, name: str = "cube", reaches: int = 4) -> DataFrame:
+    """Repeat each row for every cube within reach of its position: 8 at most, between 3 and 4 on average.
+
+    Wider cubes, of more than four ``reaches``, need fewer copies but hold more positions to compare. Both sides of a join need the same.
+    """
+    ends = {f"_{axis}{end}": c for end, shift in ((0, -1), (1, 1)) for axis, c in zip("xyz", _cube(lat, lon, reach_km, reaches, shift))}
     near = [F.concat_ws(":", f"_x{i}", f"_y{j}", f"_z{k}") for i, j, k in product((0, 1), repeat=3)]
     return df.withColumns(ends).withColumn(name, F.explode(F.array_distinct(F.array(*near)))).drop(*ends)

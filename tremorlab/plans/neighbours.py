@@ -102,6 +102,23 @@ def station_level_shifts(records: DataFrame) -> DataFrame:
     return runs.select("station_code", "r.first_month", "r.last_month", "r.n_months", (F.col("r.mean") + F.col("centre")).alias("mean_level"), (F.col("r.mean") - previous).alias("shift"))
 
 
+def stronger_neighbours(spots: DataFrame, seconds: int, reach_km: float) -> DataFrame:
+    """``id, station_code, n, to``: each spot that has a stronger one within ``seconds`` and ``reach_km``, and the strongest of those.
+
+    Spans of time and cubes of space are eight reaches wide, so that few spots lie near an edge and are copied to the next.
+    """
+    width = 8 * seconds
+    span = lambda shift: F.floor((F.col("moment") + shift) / width)
+    searching = with_cube(spots.withColumn("span", span(0)), "station_lat", "station_lon", reach_km, reaches=8)
+    others = spots.select(F.explode(F.array_distinct(F.array(span(-seconds), span(seconds)))).alias("span"), F.col("moment").alias("at"),
+                          F.col("station_lat").alias("lat"), F.col("station_lon").alias("lon"), F.col("top").alias("other"))
+    met = with_near_cubes(others, "lat", "lon", reach_km, reaches=8)
+    distance = great_circle_km(F.col("station_lat"), F.col("station_lon"), F.col("lat"), F.col("lon"), SPHERE_KM)
+    close = searching.join(met, ["span", "cube"]).where((F.abs(F.col("moment") - F.col("at")) <= seconds) & (F.col("other") > F.col("top")) & (distance <= reach_km))
+    return close.groupBy((-F.col("top.minus_id")).alias("id"), "station_code", "n").agg(F.max("other").alias("other")).select(
+        "id", "station_code", "n", (-F.col("other.minus_id")).alias("to"))
+
+
 def regional_shaking(records: DataFrame, seconds: int = 60, reach_km: float = 200.0) -> DataFrame:
     """Earthquakes: readings of several stations that belong to one shaking.
 
@@ -109,40 +126,31 @@ def regional_shaking(records: DataFrame, seconds: int = 60, reach_km: float = 20
     Readings whose pointers end at the same reading form one earthquake, named after that reading. Of the copies of a
     ``record_id`` only the strongest counts.
 
-    Readings of one moment and position point alike, so only such spots are joined with one another. How
-    many a spot meets depends on the stations around it, not on the number of readings.
+    Readings of one moment, position and station point alike, so only such spots are joined with one another. How
+    many a spot meets depends on the stations around it, not on the number of readings. Only spots with a
+    stronger one near them have a pointer to follow; all others are earthquakes of their own.
     """
     rows = with_peaks(drop_invalid(records, department=False, measures=HORIZONTAL, positions=True))
     rows = rows.withColumn("moment", moment_seconds("event_date", "event_time")).where("moment is not null")
     strongest = F.max(F.struct("a", "moment", "station_lat", "station_lon", "station_code")).alias("r")
-    readings = materialize(rows.groupBy("record_id").agg(strongest).select("record_id", "r.*"))
-    spot = ["moment", "station_lat", "station_lon"]
-    spots = materialize(readings.groupBy(*spot).agg(F.max(F.struct("a", (-F.col("record_id")).alias("minus_id"))).alias("top")))
-
-    width = 4 * seconds
-    ends = [F.floor((F.col("moment") + shift) / width) for shift in (-seconds, seconds)]
-    searching = with_near_cubes(spots.withColumn("span", F.explode(F.array_distinct(F.array(*ends)))), "station_lat", "station_lon", reach_km)
-    met = with_cube(spots, "station_lat", "station_lon", reach_km).select(
-        "cube", F.floor(F.col("moment") / width).alias("span"), F.col("moment").alias("at"), F.col("station_lat").alias("lat"), F.col("station_lon").alias("lon"), F.col("top").alias("other"))
-    distance = great_circle_km(F.col("station_lat"), F.col("station_lon"), F.col("lat"), F.col("lon"), SPHERE_KM)
-    close = searching.join(met, ["cube", "span"]).where((F.abs(F.col("moment") - F.col("at")) <= seconds) & (distance <= reach_km))
-    id_of = lambda top: -F.col(f"{top}.minus_id")
-    pointers = close.groupBy(*spot, "top").agg(F.max("other").alias("other")).select(*spot, id_of("top").alias("id"), id_of("other").alias("to"))
+    readings = rows.groupBy("record_id").agg(strongest).select("record_id", "r.*")
+    spots = materialize(readings.groupBy("moment", "station_lat", "station_lon", "station_code").agg(
+        F.max(F.struct("a", (-F.col("record_id")).alias("minus_id"))).alias("top"), F.count(F.lit(1)).alias("n")))
 
     # Every round doubles the length of the way that a pointer has gone.
-    pointers = materialize(pointers)
+    pointers = materialize(stronger_neighbours(spots, seconds, reach_km))
     while True:
-        further = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"))
-        moved = materialize(pointers.join(further, "to").select(*spot, "id", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")))
+        further = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"), F.lit(True).alias("moved"))
+        moved = materialize(pointers.join(further, "to", "left").select("id", "station_code", "n", F.when(F.col("moved"), F.col("next")).otherwise(F.col("to")).alias("to"), "moved"))
         pointers = moved.drop("moved")
         if moved.where("moved").isEmpty():
             break
 
-    members = readings.join(pointers.select(*spot, "to"), spot)
-    stations = members.groupBy("to", "station_code").agg(F.count(F.lit(1)).alias("n"))
-    sizes = stations.groupBy("to").agg(F.sum("n").alias("n_readings"), F.count("station_code").alias("n_stations"))
-    return sizes.join(readings.withColumnRenamed("record_id", "to"), "to").select(
-        F.col("to").alias("record_id"), F.timestamp_seconds("moment").alias("event_ts"), F.col("a").alias("max_abs_peak"), "n_readings", "n_stations")
+    own = spots.select((-F.col("top.minus_id")).alias("record_id"), "station_code", "n", "moment", "top.a")
+    members = own.unionByName(pointers.select(F.col("to").alias("record_id"), "station_code", "n"), allowMissingColumns=True).where("record_id is not null")
+    events = members.groupBy("record_id").agg(
+        F.timestamp_seconds(F.max("moment")).alias("event_ts"), F.max("a").alias("max_abs_peak"), F.sum("n").alias("n_readings"), F.size(F.collect_set("station_code")).cast("long").alias("n_stations"))
+    return events.join(pointers.select(F.col("id").alias("record_id")), "record_id", "left_anti")
 
 
 # Equivalent SQL (DuckDB, over views named accel_records and stations).
