@@ -227,3 +227,23 @@ def test_resent_readings_count_once_however_the_stream_is_cut(spark, scratch, cu
     assert len(got) == len(want) and {(r["record_id"], r["ingest_ts"]) for r in got} == want
     stored = {str((r[0], r[13], r[2], r[5], r[7], r[8], r[9], r[10], r[11], r[12])) for r in made}
     assert all(str(tuple(r)) in stored for r in got)
+
+
+def test_resent_readings_without_id_or_load_time(spark, scratch):
+    # Readings without an id or a load time can't be told apart, so none is kept; they don't disturb the others.
+    arrived = lambda i, time: (*record("D", None, 0.0, 0.0, 0.1, 0.2, 0.3, i, "S")[:-1], time)
+    rows = lambda day: [arrived(None, at(day)), arrived(1, None), arrived(1, at(day)), arrived(2, at(2 * day))]
+    landing = land(spark, f"{scratch}/distinct-odd/landing", [rows(1), rows(20), [arrived(None, None)], rows(33)])
+    got = jobs.distinct_readings(spark, landing, f"{scratch}/distinct-odd/run").collect()
+    assert sorted((r["record_id"], r["ingest_ts"]) for r in got) == [(1, at(1)), (1, at(33)), (2, at(2)), (2, at(40))]
+
+
+def test_what_to_remember_is_read_from_the_judged_records(spark):
+    batch = records_df(spark, [record("D", None, 0.0, 0.0, 0.1, 0.2, 0.3, i, "S", at(i)) for i in range(40)])
+    records = updates.judged_records(batch, spark.createDataFrame([(7, 0), (50, 10**18)], "record_id bigint, last bigint")).persist()
+    _, remembered = updates.distinct_readings(batch, records)
+    assert {r["record_id"] for r in remembered.collect()} == {*range(8, 40), 50}
+    # Nothing is grouped or joined again above the persisted rows.
+    above = remembered._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert "Aggregate" not in above and "Join" not in above
+    records.unpersist()
